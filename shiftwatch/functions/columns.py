@@ -32,8 +32,6 @@ RULED_TEAMS = ("TA", "TB", "TC")
 # The night team: its report date is moved back a day in the equipment key.
 NIGHT_TEAM = "TC"
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -104,7 +102,8 @@ def micros_of_day(c: str | Column) -> Column:
 
 def epoch_micros(c: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 wall-clock time (zone-free)."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, col(c))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, col(c))
 
 
 def seconds_between(a: str | Column, b: str | Column) -> Column:
@@ -122,3 +121,20 @@ def week_start(c: str | Column) -> Column:
     d = col(c).cast("date")
     # dayofweek: 1 = Sunday ... 7 = Saturday, so Monday lands on 0 days back.
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+
+
+def hour_floor(c: str | Column) -> Column:
+    """The timestamp cut to its whole clock hour (zone-free)."""
+    return F.timestamp_add("HOUR", F.hour(col(c)), day_anchor(c))
+
+
+def hours_met(start: str | Column, stop: str | Column) -> Column:
+    """Array of the clock-hour starts that the interval ``[start, stop)`` meets.
+
+    Only meaningful for ``start < stop``; the hour holding ``stop`` is left out
+    when ``stop`` falls exactly on it.
+    """
+    first = hour_floor(start)
+    last = hour_floor(F.timestamp_add("MICROSECOND", F.lit(-1), col(stop)))
+    n = F.timestamp_diff("HOUR", first, last)
+    return F.transform(F.sequence(F.lit(0), n.cast("int")), lambda i: F.timestamp_add("HOUR", i, first))

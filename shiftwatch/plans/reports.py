@@ -86,13 +86,18 @@ EQUIPMENT_STATUS_COLUMNS = (
 )
 
 
-def _daily_leader_report(tables: TaskTables, rule: FlagRule) -> DataFrame:
+def daily_leader_spans(tables: TaskTables) -> DataFrame:
+    """Day spans of the leader reports with both the strict and end-grace flags."""
     spans = last_stop_group_spans(eligible_tasks(tables, with_leader_name=True))
-    flagged = spans.withColumn("FezHE", rule.flag("first_start", "last_stop", "first_team")).where(
-        F.col("FezHE") == YES
+    return spans.withColumn("strict", STRICT.flag("first_start", "last_stop", "first_team")).withColumn(
+        "end_grace", END_GRACE.flag("first_start", "last_stop", "first_team")
     )
+
+
+def daily_leader_layout(spans: DataFrame, flag: str) -> DataFrame:
+    """Lay flagged leader-report spans out with the reports' columns and formats."""
     day = date_text("reportdate")
-    return flagged.select(
+    return spans.select(
         day.alias("reportdate"),
         F.concat(day, F.col("userid")).alias("chave"),
         plant_label("siteid").alias("planta"),
@@ -106,8 +111,16 @@ def _daily_leader_report(tables: TaskTables, rule: FlagRule) -> DataFrame:
         (F.col("disponivel").cast("double") / 3600).alias("tempo_total_hrs"),
         time_text("first_start").alias("inicio_primeira_tarefa"),
         time_text("last_stop").alias("fim_ultima_tarefa"),
-        "FezHE",
+        F.col(flag).alias("FezHE"),
+    )
+
+
+def _daily_leader_report(tables: TaskTables, rule: FlagRule) -> DataFrame:
+    spans = last_stop_group_spans(eligible_tasks(tables, with_leader_name=True))
+    flagged = spans.withColumn(rule.name, rule.flag("first_start", "last_stop", "first_team")).where(
+        F.col(rule.name) == YES
     )
+    return daily_leader_layout(flagged, rule.name)
 
 
 def report_daily_strict(tables: TaskTables) -> DataFrame:
