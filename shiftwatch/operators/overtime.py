@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwatch.functions.columns import RULED_TEAMS, day_anchor, at_minutes, seconds_between
+from shiftwatch.functions.columns import RULED_TEAMS, at_minutes, day_anchor
 from shiftwatch.functions.policy import (
     BOTH_GRACE,
     DEFAULT_POLICY,
@@ -79,8 +79,8 @@ def overtime_minutes(day_spans: DataFrame, shifts=DEFAULT_SHIFTS) -> DataFrame:
         end_at = at_minutes(day_anchor("reportdate"), shift.end_offset)
         start_expr = (F.when(team == name, start_at) if start_expr is None else start_expr.when(team == name, start_at))
         end_expr = (F.when(team == name, end_at) if end_expr is None else end_expr.when(team == name, end_at))
-    early = seconds_between("first_start", start_expr) / 60.0
-    late = seconds_between(end_expr, "last_stop") / 60.0
+    early = F.timestamp_diff("MICROSECOND", F.col("first_start"), start_expr) / F.lit(60_000_000.0)
+    late = F.timestamp_diff("MICROSECOND", end_expr, F.col("last_stop")) / F.lit(60_000_000.0)
     return day_spans.where(team.isin(list(shifts))).select(
         "userid",
         "reportdate",
