@@ -56,8 +56,17 @@ def last_task_key(ties=TIE_COLUMNS, carry=()) -> Column:
     )
 
 
-def first_task_key(ties=TIE_COLUMNS) -> Column:
-    """Struct whose maximum is the earliest-starting row (NULL start last)."""
+# Ties after the team name cannot change which team the first task has, so
+# the first-task key stops there.
+FIRST_TIE_COLUMNS = ("siteid", "subgroup", "workTeamName")
+
+
+def first_task_key(ties=FIRST_TIE_COLUMNS) -> Column:
+    """Struct whose maximum is the earliest-starting row (NULL start last).
+
+    Only the team of that row is used, so the key carries the tie columns up
+    to the team name and nothing after it.
+    """
     return F.struct(
         F.col("starttime").isNotNull().alias("has_start"),
         (-epoch_micros("starttime")).alias("neg_start"),
@@ -83,7 +92,7 @@ def spans(eligible: DataFrame, grain=DAY_GRAIN) -> DataFrame:
     rows = _not_null(eligible, grain)
     agg = rows.groupBy(*grain).agg(
         F.min("starttime").alias("first_start"),
-        F.max(last_task_key(carry=("colaborador",))).alias("last"),
+        F.max(last_task_key()).alias("last"),
         F.max(first_task_key()).alias("first"),
     )
     return agg.select(
@@ -92,7 +101,7 @@ def spans(eligible: DataFrame, grain=DAY_GRAIN) -> DataFrame:
         F.col("last.last_stop").alias("last_stop"),
         F.col("last.siteid").alias("siteid"),
         F.col("last.subgroup").alias("subgroup"),
-        F.col("last.colaborador").alias("colaborador"),
+        full_name("last.firstname", "last.lastname").alias("colaborador"),
         F.col("last.workTeamName").alias("workTeamName"),
         F.col("first.workTeamName").alias("first_team"),
     )

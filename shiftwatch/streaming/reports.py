@@ -23,7 +23,7 @@ from shiftwatch.functions.policy import BOTH_GRACE, YES, side_label
 from shiftwatch.operators.roster import eligible_tasks
 from shiftwatch.operators.spans import DAY_GRAIN, MACHINE_GRAIN, first_task_key, last_task_key
 from shiftwatch.plans.reports import DAILY_CLASSIFIED_COLUMNS, EQUIPMENT_STATUS_COLUMNS, equipment_status_rows
-from shiftwatch.functions.columns import date_text, plant_label, time_text
+from shiftwatch.functions.columns import date_text, full_name, plant_label, time_text
 from shiftwatch.sources.schemas import ASSIGNMENTS_SCHEMA
 from shiftwatch.sources.storage import latest_value, path_exists, upsert_partitions
 from shiftwatch.sources.tables import TaskTables
@@ -50,7 +50,7 @@ def partial_spans(eligible: DataFrame, grain) -> DataFrame:
         .groupBy(*grain)
         .agg(
             F.min("starttime").alias("first_start"),
-            F.max(last_task_key(carry=("colaborador",))).alias("last"),
+            F.max(last_task_key()).alias("last"),
             F.max(first_task_key()).alias("first"),
         )
     )
@@ -70,7 +70,7 @@ def spans_from_partials(parts: DataFrame, grain) -> DataFrame:
         F.col("last.last_stop").alias("last_stop"),
         F.col("last.siteid").alias("siteid"),
         F.col("last.subgroup").alias("subgroup"),
-        F.col("last.colaborador").alias("colaborador"),
+        full_name("last.firstname", "last.lastname").alias("colaborador"),
         F.col("last.workTeamName").alias("workTeamName"),
         F.col("first.workTeamName").alias("first_team"),
     )
