@@ -109,8 +109,11 @@ def rank_by_count(counts: DataFrame, value: str, top: int) -> DataFrame:
     """Competition rank (1 + number of rows with a larger ``value``), keeping ranks <= ``top``.
 
     Ranks are computed on the distinct values (a small table), then joined
-    back, so no single task sees every row.
+    back, so no single task sees every row. ``counts`` (one row per worker or
+    leader) is checkpointed first, so the task log behind it is read once
+    although it is used twice; the broadcast side holds at most ``top`` rows.
     """
+    counts = counts.checkpoint()
     distinct_values = counts.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     ordered = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = distinct_values.select(

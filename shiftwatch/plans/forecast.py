@@ -18,10 +18,14 @@ from shiftwatch.functions.policy import YES
 
 def daily_flag_counts(flags_daily: DataFrame) -> DataFrame:
     """Flagged worker-days per team and calendar day, with zero-filled gaps."""
+    # One row per team and day. Checkpointed (into the shared
+    # ``spark.checkpoint.dir``) so that the task log behind ``flags_daily``
+    # is read once, while the small table is used several times below.
     counts = (
         flags_daily.where(F.col("first_team").isin(list(RULED_TEAMS)))
         .groupBy(F.col("first_team").alias("team"), "reportdate")
         .agg(F.sum(F.when(F.col("both_grace") == YES, 1).otherwise(0)).alias("flagged"))
+        .checkpoint()
     )
     ranges = counts.groupBy("team").agg(F.min("reportdate").alias("d0"), F.max("reportdate").alias("d1"))
     calendar = ranges.select("team", F.explode(F.sequence("d0", "d1")).alias("reportdate"))

@@ -193,9 +193,17 @@ def overlapping_tasks_by_day(tables: TaskTables) -> DataFrame:
         & (F.col("starttime") < F.col("stoptime"))
     )
     tasks = rows.groupBy(*DAY_GRAIN, "taskid").agg(F.min("starttime").alias("s"), F.max("stoptime").alias("e"))
-    events = tasks.select(*DAY_GRAIN, F.col("s").alias("t"), F.lit(1).alias("is_start")).unionByName(
-        tasks.select(*DAY_GRAIN, F.col("e").alias("t"), F.lit(0).alias("is_start"))
-    ).withColumn("hour", hour_floor("t"))
+    # Both events of a task come from one row, so every branch below shares
+    # the same task-level aggregation (and Spark reuses its shuffle).
+    both = F.array(
+        F.struct(F.col("s").alias("t"), F.lit(1).alias("is_start")),
+        F.struct(F.col("e").alias("t"), F.lit(0).alias("is_start")),
+    )
+    events = (
+        tasks.select(*DAY_GRAIN, F.explode(both).alias("ev"))
+        .select(*DAY_GRAIN, "ev.t", "ev.is_start")
+        .withColumn("hour", hour_floor("t"))
+    )
     per_hour = events.groupBy(*DAY_GRAIN, "hour").agg(
         F.sum("is_start").alias("h_starts"), F.sum(1 - F.col("is_start")).alias("h_ends")
     )

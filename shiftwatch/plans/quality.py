@@ -24,20 +24,25 @@ def _count_if(cond) -> F.Column:
 def unmapped_codes(tables: TaskTables) -> DataFrame:
     """Plant codes, machine codes and team names that the fixed mappings miss."""
 
-    def unmapped(df: DataFrame, column: str, known, field: str) -> DataFrame:
+    def code(column: str, known) -> F.Column:
         c = F.col(column)
+        return F.struct(
+            F.lit(column).alias("field"), c.alias("code"), (c.isNull() | ~c.isin(list(known))).alias("unmapped")
+        )
+
+    def count_unmapped(df: DataFrame, codes) -> DataFrame:
+        # One pass over ``df`` for all its coded columns: each row yields one
+        # (field, code) pair per column, counted map-side before the shuffle.
         return (
-            df.where(c.isNull() | ~c.isin(list(known)))
-            .groupBy(c.alias("code"))
+            df.select(F.explode(F.array(*codes)).alias("c"))
+            .where(F.col("c.unmapped"))
+            .groupBy(F.col("c.field").alias("field"), F.col("c.code").alias("code"))
             .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(field).alias("field"), "code", "row_count")
         )
 
-    return (
-        unmapped(tables.assignments, "siteid", PLANT_LABELS, "siteid")
-        .unionByName(unmapped(tables.assignments, "machineid", EQUIPMENT_LABELS, "machineid"))
-        .unionByName(unmapped(tables.workteams, "workteamname", RULED_TEAMS, "workteamname"))
-    )
+    return count_unmapped(
+        tables.assignments, [code("siteid", PLANT_LABELS), code("machineid", EQUIPMENT_LABELS)]
+    ).unionByName(count_unmapped(tables.workteams, [code("workteamname", RULED_TEAMS)]))
 
 
 def roster_logins(tables: TaskTables) -> DataFrame:
