@@ -117,9 +117,13 @@ def idle_gaps_by_day(eligible: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("intervals"),
     )
     # Positive-length intervals cut at clock hours; each piece is [ps, pe).
+    # Zero-length intervals explode a NULL array into no pieces; testing that
+    # inside the explode rather than in a filter keeps this branch identical
+    # to the span branch below the distinct, so its shuffle is reused and the
+    # task log is read once.
+    hours = F.when(F.col("starttime") < F.col("stoptime"), hours_met("starttime", "stoptime"))
     pieces = (
-        intervals.where(F.col("starttime") < F.col("stoptime"))
-        .select(*DAY_GRAIN, "starttime", "stoptime", F.explode(hours_met("starttime", "stoptime")).alias("hour"))
+        intervals.select(*DAY_GRAIN, "starttime", "stoptime", F.explode(hours).alias("hour"))
         .select(
             *DAY_GRAIN,
             "hour",
