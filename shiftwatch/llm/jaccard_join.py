@@ -176,8 +176,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     left, right = open_groups.alias("l"), open_groups.alias("r")
     rest = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.doc_id") > F.col("r.doc_id")) & (F.col("l.component_id") != F.col("r.component_id")) & _may_link("l", "r"))
     rest = rest.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct().join(tries, ["a", "b"], "left_anti")
-    merged = connected_components(links.unionByName(_verify(rest, sets)))
-    merged = merged.withColumnRenamed("doc_id", "class_id")
+    links = links.unionByName(materialise(_verify(rest, sets), "links"))
+    merged = connected_components(links).withColumnRenamed("doc_id", "class_id")
     return (
         members.join(merged, "class_id", "left")
         .groupBy("doc_id")
