@@ -4,7 +4,9 @@ Two judgements are made of every document:
 
 * fixed measures of its text (words, symbols, repeated lines and passages), and
 * a log-likelihood ratio: its hashed n-grams, scored by how much likelier they are in
-  trusted documents than in the whole corpus, divided by their number.
+  trusted documents than in the whole corpus, divided by their number. The n-grams are pairs of
+  neighbouring word endings, which show how a text is written in any language and stay few
+  enough to be counted well.
 
 The ratio comes from two multinomials over a fixed number of buckets, so the model stays the
 same size whatever the corpus, and every document gets the same verdict in every run.
@@ -23,30 +25,32 @@ from pyspark.sql import functions as F
 from shiftwatch.session import bounded_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Runs of letters and digits, and runs of other marks: "end.***" is the tokens "end" and ".***".
-TOKEN = r"[\p{L}\p{M}\p{N}_]+|[^\p{L}\p{M}\p{N}_\s]+"
+BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
 BUCKETS = 1 << 14
+#: Characters of a word that count as its ending.
+ENDING = 3
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 #: Mean log ratio per n-gram below which a document looks unlike the trusted ones.
-MIN_LOG_RATIO = -0.05
+MIN_LOG_RATIO = -0.12
 
 
-def token_pairs(text: Column) -> Column:
-    """Each token of a text with the one after it; with the last one, null."""
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
-    after = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    return F.arrays_zip(tokens.alias("token"), after.alias("next"))
+def split_words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
-def _buckets(pair: str) -> tuple[Column, Column]:
-    """Buckets of the n-grams that begin at a token: the token, and the token with the next one, or null."""
-    token, following = F.col(pair)["token"], F.col(pair)["next"]
-    bucket = lambda *words: F.pmod(F.xxhash64(*words), F.lit(BUCKETS)).cast("int")
-    return bucket(token), F.when(following.isNotNull(), bucket(token, following))
+def word_pairs(words: Column) -> Column:
+    """Each word with the one after it; with the last one, null."""
+    after = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.arrays_zip(words.alias("word"), after.alias("next"))
+
+
+def _bucket(pair: str) -> Column:
+    ending = lambda name: F.substring(F.col(pair)[name], -ENDING, ENDING)
+    return F.when(F.col(pair)["word"].isNotNull(), F.pmod(F.xxhash64(ending("word"), ending("next")), F.lit(BUCKETS)).cast("int"))
 
 
 def bucket_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -59,9 +63,9 @@ def bucket_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     counts = (
         documents.select("doc_id", "text")
         .join(trusted, "doc_id", "left")
-        .select("is_trusted", F.explode(token_pairs(F.col("text"))).alias("pair"))
-        .select("is_trusted", F.explode(F.array(*_buckets("pair"))).alias("bucket"))
-        .where("bucket IS NOT NULL")
+        .withColumn("words", split_words(F.col("text")))
+        .select("is_trusted", F.explode(word_pairs(F.col("words"))).alias("pair"))
+        .select("is_trusted", _bucket("pair").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("in_all"), F.count("is_trusted").alias("in_trusted"))
     )
@@ -79,11 +83,11 @@ def measure(documents: DataFrame) -> DataFrame:
     """Fixed measures of every text: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
 
     ``n_repeat_words`` counts the words that lie in a run of 8 words found twice or more in the
-    same text. The other columns of ``documents`` are kept.
+    same text. The other columns of ``documents`` are kept, and ``_words`` holds the words.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = (
-        documents.withColumn("_words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+        documents.withColumn("_words", split_words(F.col("text")))
         .withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
         .withColumn("_hashes", F.transform("_words", lambda word: F.xxhash64(word)))
         .withColumn("n_words", F.size("_words").cast("long"))
@@ -108,6 +112,7 @@ def measure(documents: DataFrame) -> DataFrame:
     )
     return found.select(
         *documents.columns,
+        "_words",
         "n_words",
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
@@ -122,14 +127,13 @@ def judge(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     weights = bucket_weights(rows, trusted).scalar()
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     own = ["_row", "doc_id", *measures]
-    first, second = _buckets("pair")
     ratios = (
         measure(rows)
         .withColumn("_row", F.monotonically_increasing_id())
-        .select(*own, F.explode_outer(token_pairs(F.col("text"))).alias("pair"))
-        .select(*own, F.get(weights, first).alias("one"), F.get(weights, second).alias("two"))
+        .select(*own, F.explode_outer(word_pairs(F.col("_words"))).alias("pair"))
+        .select(*own, F.get(weights, _bucket("pair")).alias("ratio"))
         .groupBy(*own)
-        .agg(((F.coalesce(F.sum("one"), F.lit(0.0)) + F.coalesce(F.sum("two"), F.lit(0.0))) / F.greatest(F.count("one") + F.count("two"), F.lit(1))).alias("log_ratio"))
+        .agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("log_ratio"))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return ratios.select("doc_id", *measures, failed.alias("base_failed"), (~failed & (F.col("log_ratio") >= MIN_LOG_RATIO)).alias("kept"), "log_ratio")
