@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from shiftwatch.llm.storage import materialise
 from shiftwatch.llm.words import run_hashes, shingle_starts, slices, split_words
+from shiftwatch.session import bounded_broadcast
 
 WINDOW = 50
 ANCHOR = 12
@@ -182,7 +183,7 @@ def find_repeated_windows(documents: DataFrame) -> DataFrame:
     schema = "shard bigint, passage binary, doc_id bigint, first_window bigint, n_windows bigint"
     passages = materialise(rows.join(wanted, "doc_id").mapInArrow(_passages, schema).withColumn("passage_hash", F.xxhash64("passage")), "passages")
 
-    large = passages.select("shard", "passage_hash").distinct().groupBy("shard").count().where(F.col("count") > SHARD_PASSAGES).select("shard")
+    large = bounded_broadcast(passages.select("shard", "passage_hash").distinct().groupBy("shard").count().where(F.col("count") > SHARD_PASSAGES).select("shard"))
     split = passages.join(large, "shard", "left_semi").drop("passage_hash").mapInArrow(_single_windows, schema).withColumn("passage_hash", F.xxhash64("passage"))
     passages = passages.join(large, "shard", "left_anti").unionByName(split)
 
