@@ -47,8 +47,8 @@ LEVEL = 3
 #: Text parts whose ids are kept in memory.
 CACHE_PARTS = 250_000
 
-#: A blank between two other characters always starts a piece, so texts may be cut there.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_OTHER_BLANK = re.compile(r"[^\S \n]")
+_PAIRS = ("  ", " \n", "\n ", "\n\n")
 _BLOCKS = "shard int, block int, first_doc_id bigint, doc_ids array<bigint>, frame_ends array<bigint>, token_counts array<bigint>, n_tokens bigint, dictionary_sha256 string, payload binary"
 
 
@@ -56,10 +56,11 @@ def default_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-class TextEncoder(dict):
-    """Encodes texts with a ``tokenizers`` model, each distinct blank-separated part once.
+class TextEncoder:
+    """Encodes texts with a byte-level BPE model of ``tokenizers``, each distinct part of them once.
 
-    As a dictionary, the serialized ids of the parts met so far.
+    In such a model a single blank or line end between other characters always starts a piece, so
+    texts may be cut there. The serialized ids of the parts are kept.
     """
 
     def __init__(self, model_path: str) -> None:
@@ -67,22 +68,43 @@ class TextEncoder(dict):
 
         self.model = Tokenizer.from_file(model_path)
         self.model.encode_special_tokens = True  # their names in a text are ordinary text
+        self.line_end = self.ids("\n")
+        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= CACHE_PARTS:
-            self.older = dict(self)
-            self.clear()
-        found = self.older.get(part)
-        self[part] = found = self.serialize(part) if found is None else found
-        return found
-
-    def serialize(self, text: str) -> bytes:
-        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        first, *rest = _CUT.split(text)
-        return b"".join([self.serialize(first) if first else b"", *map(self.__getitem__, [" " + part for part in rest])])
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, parts: set[str]) -> None:
+        if len(self.known) > CACHE_PARTS:
+            self.known, self.older = {}, self.known
+        new = []
+        for part in parts.difference(self.known):
+            if part in self.older:
+                self.known[part] = self.older[part]
+            else:
+                new.append(part)
+        # One call for all: parts hold no line end, so its id separates them.
+        ids = self.ids("\n".join(new))
+        ends = [*np.flatnonzero(ids == self.line_end[0]).tolist(), len(ids)]
+        data, begin = ids.tobytes(), 0
+        for part, end in zip(new, ends, strict=bool(new)):
+            self.known[part] = data[4 * begin : 4 * end]
+            begin = end + 1
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The serialized ids of each text."""
+        cut = [_parts(text) for text in texts]
+        self._learn({part for lines in cut for line in lines for part in line})
+        known, line_end = self.known, self.line_end.tobytes()
+        return [line_end.join([b"".join([known[part] for part in line]) for line in lines]) if lines else self.ids(text).tobytes() for text, lines in zip(texts, cut, strict=True)]
+
+
+def _parts(text: str) -> list[list[str]]:
+    """Lines of a text, cut before each blank; nothing if it has any other or neighbouring white space."""
+    if not text or text[0] in " \n" or text[-1] in " \n" or any(pair in text for pair in _PAIRS) or _OTHER_BLANK.search(text):
+        return []
+    return [line.replace(" ", "\n ").split("\n") for line in text.split("\n")]
 
 
 @lru_cache(2)
@@ -108,8 +130,7 @@ def train_dictionary(documents: DataFrame, model_path: str) -> bytes:
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_path)
         for batch in slices(batches):
-            ids = [encoder.encode(text) for text in batch.column("text").fill_null("").to_pylist()]
-            yield pa.record_batch([pa.array(ids, pa.binary())], ["ids"])
+            yield pa.record_batch([pa.array(encoder.encode(batch.column("text").fill_null("").to_pylist()), pa.binary())], ["ids"])
 
     samples = [bytes(row.ids) for row in sample.mapInArrow(serialize, "ids binary").collect() if row.ids]
     try:
@@ -140,8 +161,8 @@ def write_store(documents: DataFrame, folder: str, model_path: str | None = None
 
         size = 0
         for batch in slices(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").fill_null("").to_pylist(), strict=True):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").fill_null("").to_pylist()), strict=True):
+                ids += end
                 frames.append(compressor.compress(ids))
                 doc_ids.append(doc_id)
                 counts.append(len(ids) // 4)
