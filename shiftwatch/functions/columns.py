@@ -42,6 +42,11 @@ def full_name(first: str | Column, last: str | Column) -> Column:
     return F.concat(col(first), F.lit(" "), col(last))
 
 
+def wall_clock(value) -> Column:
+    """A literal of a ``datetime`` or its text, the same in every session time zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def date_text(c: str | Column) -> Column:
     """A date (or timestamp) as ``dd/MM/yyyy`` text."""
     s = col(c).cast("date").cast("string")

@@ -31,12 +31,12 @@ def worker_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def worker_day_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First start and last stop per worker and report date."""
-    return spans.worker_day_span(roster.eligible_tasks(load_tables(spark, tables_dir)))
+    return spans.worker_day_span(spans.eligible_extremes(load_tables(spark, tables_dir), spans.DAY_GRAIN))
 
 
 def machine_day_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First start and last stop per worker, report date and machine."""
-    return spans.machine_day_span(roster.eligible_tasks(load_tables(spark, tables_dir)))
+    return spans.machine_day_span(spans.eligible_extremes(load_tables(spark, tables_dir), spans.MACHINE_GRAIN))
 
 
 def seconds_by_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,15 +52,15 @@ def seconds_by_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overtime_flags_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three flag rules and the side label per worker-day span."""
     return overtime.overtime_flags_daily(
-        spans.worker_day_span(roster.eligible_tasks(load_tables(spark, tables_dir)))
+        spans.worker_day_span(spans.eligible_extremes(load_tables(spark, tables_dir), spans.DAY_GRAIN))
     )
 
 
 def overtime_flags_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both-grace flag and side label per worker-day-machine span."""
     return overtime.overtime_flags_machine(
-        spans.machine_day_span(roster.eligible_tasks(load_tables(spark, tables_dir)))
-    ).drop("first_start", "last_stop")
+        spans.machine_day_span(spans.eligible_extremes(load_tables(spark, tables_dir), spans.MACHINE_GRAIN))
+    )
 
 
 def report_daily_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,9 +73,16 @@ def report_daily_end_grace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.report_daily_end_grace(load_tables(spark, tables_dir))
 
 
+def _publish(
+    spark: SparkSession, report: DataFrame, namespace: str = publish.OVERTIME_NAMESPACE, name: str = publish.OVERTIME_VIEW
+) -> DataFrame:
+    """Store a report, let the shared overtime view show it and return the view's rows."""
+    return publish.publish_view(report, namespace, name, fresh_output_dir(spark, "published"))
+
+
 def report_daily_classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Third revision: flagged worker-days with the side of the shift."""
-    return reports.report_daily_classified(load_tables(spark, tables_dir))
+    """Third revision: flagged worker-days with the side of the shift, published as the overtime view."""
+    return _publish(spark, reports.report_daily_classified(load_tables(spark, tables_dir)))
 
 
 def report_machine_classified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,8 +91,8 @@ def report_machine_classified(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def report_equipment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship: every worker-day-machine span, flagged or not."""
-    return reports.report_equipment_status(load_tables(spark, tables_dir))
+    """Flagship: every worker-day-machine span, flagged or not, published as the overtime view."""
+    return _publish(spark, reports.report_equipment_status(load_tables(spark, tables_dir)))
 
 
 # --- analyses built on the flags -------------------------------------------
@@ -93,7 +100,7 @@ def report_equipment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _flags_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = load_tables(spark, tables_dir)
-    return overtime.overtime_flags_daily(spans.worker_day_span(roster.eligible_tasks(tables)))
+    return overtime.overtime_flags_daily(spans.worker_day_span(spans.eligible_extremes(tables, spans.DAY_GRAIN)))
 
 
 def overtime_days_by_plant_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +121,7 @@ def overtime_side_mix_by_team(spark: SparkSession, tables_dir: str) -> DataFrame
 def overtime_days_by_leader_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both-grace flagged worker-days per leader and month."""
     tables = load_tables(spark, tables_dir)
-    flags = overtime.overtime_flags_daily(spans.worker_day_span(roster.eligible_tasks(tables)))
+    flags = overtime.overtime_flags_daily(spans.worker_day_span(spans.eligible_extremes(tables, spans.DAY_GRAIN)))
     return analytics.overtime_days_by_leader_month(flags, roster.worker_roster(tables))
 
 
@@ -131,7 +138,7 @@ def top_overtime_workers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_overtime_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 leaders whose workers have the most both-grace flagged days, ties kept."""
     tables = load_tables(spark, tables_dir)
-    flags = overtime.overtime_flags_daily(spans.worker_day_span(roster.eligible_tasks(tables)))
+    flags = overtime.overtime_flags_daily(spans.worker_day_span(spans.eligible_extremes(tables, spans.DAY_GRAIN)))
     return analytics.top_overtime_leaders(flags, roster.worker_roster(tables), 10)
 
 
@@ -157,7 +164,7 @@ def overtime_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Machine spans whose flag and side label disagree."""
     tables = load_tables(spark, tables_dir)
-    flags = overtime.overtime_flags_machine(spans.machine_day_span(roster.eligible_tasks(tables)))
+    flags = overtime.overtime_flags_machine(spans.machine_day_span(spans.eligible_extremes(tables, spans.MACHINE_GRAIN)))
     return analytics.flag_label_mismatch(flags)
 
 
@@ -184,13 +191,13 @@ def tc_end_dated_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overtime_minutes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes before the shift start and after its end per worker-day (no grace)."""
     tables = load_tables(spark, tables_dir)
-    return overtime.overtime_minutes(spans.worker_day_span(roster.eligible_tasks(tables)))
+    return overtime.overtime_minutes(spans.worker_day_span(spans.eligible_extremes(tables, spans.DAY_GRAIN)))
 
 
 def report_with_policy(spark: SparkSession, tables_dir: str, policy=DEFAULT_POLICY) -> DataFrame:
     """Day-grain early/late/overtime/side under a shift policy (default 30/30 grace)."""
     tables = load_tables(spark, tables_dir)
-    return overtime.flag_with_policy(spans.worker_day_span(roster.eligible_tasks(tables)), policy)
+    return overtime.flag_with_policy(spans.worker_day_span(spans.eligible_extremes(tables, spans.DAY_GRAIN)), policy)
 
 
 def report_equipment_status_as_of(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
@@ -343,7 +350,7 @@ def team_size_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overtime_by_manager_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both-grace flagged worker-days rolled up to every ancestor of the worker."""
     tables = load_tables(spark, tables_dir)
-    flags = overtime.overtime_flags_daily(spans.worker_day_span(roster.eligible_tasks(tables)))
+    flags = overtime.overtime_flags_daily(spans.worker_day_span(spans.eligible_extremes(tables, spans.DAY_GRAIN)))
     return hierarchy.overtime_by_manager_tree(flags, tables.users)
 
 
@@ -351,11 +358,10 @@ def overtime_by_manager_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_equipment_view(
-    spark: SparkSession, tables_dir: str, namespace: str = "reports", name: str = publish.OVERTIME_VIEW
+    spark: SparkSession, tables_dir: str, namespace: str = publish.OVERTIME_NAMESPACE, name: str = publish.OVERTIME_VIEW
 ) -> DataFrame:
     """Store the flagship and point the named view at it; returns the view's rows."""
-    report = reports.report_equipment_status(load_tables(spark, tables_dir))
-    return publish.publish_view(report, namespace, name, fresh_output_dir(spark, "published"))
+    return _publish(spark, reports.report_equipment_status(load_tables(spark, tables_dir)), namespace, name)
 
 
 def load_task_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,53 +380,51 @@ def dedup_task_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.dedup_task_log(tables.assignments, fresh_output_dir(spark, "task_log_dedup"))
 
 
-def refresh_equipment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental refresh of a stored flagship: a first run up to the median load
-    time, a second run with the rest, and a repeated run that changes nothing."""
+def refresh_equipment_status(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Bring the stored flagship up to date with the task records loaded since the last run.
+
+    Give the same ``store`` again to go on from there. A new one is filled in two runs, first up to
+    the median load time.
+    """
     tables = load_tables(spark, tables_dir)
-    store = fresh_output_dir(spark, "equipment_status_store")
-    middle = tables.assignments.agg(F.percentile_approx("loadtime", 0.5)).first()[0]
-    streaming.refresh_equipment_status(tables, store, up_to=middle)
-    streaming.refresh_equipment_status(tables, store)
+    if store is None:
+        store = fresh_output_dir(spark, "equipment_status_store")
+        streaming.refresh_equipment_status(tables, store, up_to=tables.assignments.agg(F.percentile_approx("loadtime", 0.5)).first()[0])
     return streaming.refresh_equipment_status(tables, store)
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_output_dir(spark, name)
-    return f"{base}/output", f"{base}/checkpoint"
+def _task_stream(spark: SparkSession, tables_dir: str, name: str, store: str | None) -> tuple[DataFrame, str, str]:
+    """The task log as a stream, and where its results and progress are kept.
+
+    A stream that gets the ``store`` of an earlier one goes on where that one stopped.
+    """
+    base = store or fresh_output_dir(spark, name)
+    return streaming.read_task_stream(spark, table_path(tables_dir, "assignments")), f"{base}/output", f"{base}/checkpoint"
 
 
-def stream_equipment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_equipment_status(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stream the task log through the flagship report store; returns the store."""
-    tables = load_tables(spark, tables_dir)
-    output, checkpoint = _stream_dirs(spark, "stream_equipment_status")
-    tasks = streaming.read_task_stream(spark, tables_dir, "assignments*.parquet")
-    streaming.stream_equipment_status(tasks, tables, output, checkpoint)
-    return streaming.read_store(spark, output, streaming.EQUIPMENT_STATUS_COLUMNS)
+    tasks, output, checkpoint = _task_stream(spark, tables_dir, "stream_equipment_status", store)
+    streaming.stream_equipment_status(tasks, load_tables(spark, tables_dir), output, checkpoint)
+    return streaming.read_store(spark, output, streaming.text_schema(streaming.EQUIPMENT_STATUS_COLUMNS))
 
 
-def stream_daily_classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_classified(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stream the task log through the classified daily report store; returns the store."""
-    tables = load_tables(spark, tables_dir)
-    output, checkpoint = _stream_dirs(spark, "stream_daily_classified")
-    tasks = streaming.read_task_stream(spark, tables_dir, "assignments*.parquet")
-    streaming.stream_daily_classified(tasks, tables, output, checkpoint)
-    return streaming.read_store(spark, output, streaming.DAILY_CLASSIFIED_COLUMNS)
+    tasks, output, checkpoint = _task_stream(spark, tables_dir, "stream_daily_classified", store)
+    streaming.stream_daily_classified(tasks, load_tables(spark, tables_dir), output, checkpoint)
+    return streaming.read_store(spark, output, streaming.text_schema(streaming.DAILY_CLASSIFIED_COLUMNS))
 
 
-def stream_task_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_task_counts_by_hour(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stream the task log into running counts per plant and start hour; returns the table."""
-    output, checkpoint = _stream_dirs(spark, "stream_task_counts_by_hour")
-    tasks = streaming.read_task_stream(spark, tables_dir, "assignments*.parquet")
+    tasks, output, checkpoint = _task_stream(spark, tables_dir, "stream_task_counts_by_hour", store)
     streaming.stream_task_counts_by_hour(tasks, output, checkpoint)
-    return streaming.read_store(spark, output, ["siteid", "hour", "task_rows", "booked_seconds"])
+    return streaming.read_store(spark, output, "siteid string, hour timestamp_ntz, task_rows bigint, booked_seconds bigint")
 
 
-def stream_usage_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_usage_with_watermark(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stream hourly machine usage, finalising hours two hours behind the stream."""
-    output, checkpoint = _stream_dirs(spark, "stream_usage_with_watermark")
-    tasks = streaming.read_task_stream(spark, tables_dir, "assignments*.parquet")
+    tasks, output, checkpoint = _task_stream(spark, tables_dir, "stream_usage_with_watermark", store)
     streaming.stream_usage_with_watermark(tasks, output, checkpoint)
-    return streaming.read_store(
-        spark, output, ["hour_start", "hour_end", "machineid", "task_rows", "booked_seconds", "workers"]
-    )
+    return streaming.read_store(spark, output, "hour_start timestamp_ntz, hour_end timestamp_ntz, machineid string, task_rows bigint, booked_seconds bigint, workers bigint")

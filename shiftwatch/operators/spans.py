@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwatch.functions.columns import epoch_micros, full_name
+from shiftwatch.operators.roster import eligible_tasks, supervisor_code_filter
+from shiftwatch.sources.tables import TaskTables
 
 DAY_GRAIN = ("userid", "reportdate")
 MACHINE_GRAIN = ("userid", "reportdate", "machineid")
@@ -82,6 +84,27 @@ def _not_null(df: DataFrame, columns) -> DataFrame:
     return df.where(cond)
 
 
+def eligible_extremes(tables: TaskTables, grain) -> DataFrame:
+    """Eligible rows that hold all that the spans of ``grain`` need, at most one per key and site.
+
+    Earliest start and latest stop are taken before the roster join, in a hash aggregation, so
+    neither the join nor the ranking of the last task sees single task records. An open stop makes
+    the whole row open, as it counts as the latest.
+    """
+    kept = [*grain, "siteid"]
+    tasks = _not_null(supervisor_code_filter(tables.assignments), grain)
+    extremes = tasks.groupBy(*kept).agg(
+        F.min("supervisor").alias("supervisor"),
+        F.min("starttime").alias("starttime"),
+        F.max("stoptime").alias("latest"),
+        F.max(F.col("stoptime").isNull()).alias("is_open"),
+    )
+    stop = F.when(~F.col("is_open"), F.col("latest")).alias("stoptime")
+    given = {*kept, "supervisor", "starttime"}
+    rest = [F.lit(None).cast(field.dataType).alias(field.name) for field in tables.assignments.schema if field.name not in {*given, "stoptime"}]
+    return eligible_tasks(tables.with_assignments(extremes.select(*given, stop, *rest)))
+
+
 def spans(eligible: DataFrame, grain=DAY_GRAIN) -> DataFrame:
     """First start and last task per grain key, over eligible rows with the key set.
 

@@ -29,7 +29,7 @@ def _login_info(users: DataFrame) -> DataFrame:
     )
 
 
-def leader_chain(users: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def leader_chain(users: DataFrame) -> DataFrame:
     """For every roster login: status of its leader chain, depth and top login.
 
     Walking from a login to its supervisor, the walk ends at the first of:
@@ -37,7 +37,6 @@ def leader_chain(users: DataFrame, max_rounds: int | None = None) -> DataFrame:
     twice ('cycle'), a login without supervisor ('top' at depth 0, else
     'ok'), or a supervisor missing from the roster ('broken').
     """
-    spark = users.sparkSession
     info = _login_info(users).checkpoint()
     on_roster = info.select(F.col("userid").alias("r_login"))
     info_b = bounded_broadcast(
@@ -52,9 +51,8 @@ def leader_chain(users: DataFrame, max_rounds: int | None = None) -> DataFrame:
         F.array().cast("array<string>").alias("path"),
     )
     finished = []
-    rounds = 0
-    limit = max_rounds if max_rounds is not None else info.count() + 1
-    while rounds <= limit:
+    # Every walk ends: at the latest, it meets a login twice.
+    while not finished or not active.isEmpty():
         step = active.join(info_b, "cur")
         status = (
             F.when(F.array_contains("path", F.col("cur")), "cycle")
@@ -76,54 +74,28 @@ def leader_chain(users: DataFrame, max_rounds: int | None = None) -> DataFrame:
             (F.col("depth") + 1).alias("depth"),
             F.concat("path", F.array("cur")).alias("path"),
         )
-        rounds += 1
-        if active.isEmpty():
-            break
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)
-    return result if finished else spark.createDataFrame([], "userid string, status string, depth int, root string")
+    return result
 
 
-def ancestor_closure(users: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def ancestor_closure(users: DataFrame) -> DataFrame:
     """(login, ancestor, steps) for every ancestor reached by following supervisors.
 
-    ``steps`` is the largest number of steps found from the login up to the
-    ancestor; walks never pass through the starting login again. Ancestors
-    missing from the roster but named as a supervisor are included.
+    ``steps`` is the largest number of steps from the login up to the ancestor. No walk meets a
+    login twice, so the rounds follow the longest chain even where supervisors form a cycle.
+    Ancestors missing from the roster but named as a supervisor are included.
     """
-    edges = (
-        _supervisor_pairs(users)
-        .where(F.col("supervisor").isNotNull())
-        .select(F.col("userid").alias("e_from"), F.col("supervisor").alias("e_to"))
-    )
-    edges_b = bounded_broadcast(edges.checkpoint())
-    frontier = edges.select(F.col("e_from").alias("login"), F.col("e_to").alias("ancestor"), F.lit(1).alias("steps"))
-    frontier = frontier.where(F.col("login") != F.col("ancestor")).checkpoint()
-    best = frontier
-    limit = max_rounds if max_rounds is not None else edges.select("e_from").distinct().count() + 1
-    rounds = 0
-    while rounds < limit and not frontier.isEmpty():
-        grown = (
-            frontier.join(edges_b, F.col("ancestor") == F.col("e_from"))
-            .where(F.col("e_to") != F.col("login"))
-            .select("login", F.col("e_to").alias("ancestor"), (F.col("steps") + 1).alias("steps"))
-            .groupBy("login", "ancestor")
-            .agg(F.max("steps").alias("steps"))
-        )
-        # Keep only pairs that are new or reached by a longer walk.
-        improved = (
-            grown.join(best.withColumnRenamed("steps", "known"), ["login", "ancestor"], "left")
-            .where(F.col("known").isNull() | (F.col("steps") > F.col("known")))
-            .select("login", "ancestor", "steps")
-            .checkpoint()
-        )
-        best = (
-            best.unionByName(improved).groupBy("login", "ancestor").agg(F.max("steps").alias("steps")).checkpoint()
-        )
-        frontier = improved
-        rounds += 1
-    return best
+    edges = _supervisor_pairs(users).where(F.col("supervisor").isNotNull()).select(F.col("userid").alias("e_from"), F.col("supervisor").alias("e_to")).checkpoint()
+    upward = bounded_broadcast(edges)
+    walks = edges.where("e_from != e_to").select(F.col("e_from").alias("login"), F.col("e_to").alias("ancestor"), F.array("e_from", "e_to").alias("met")).checkpoint()
+    found = walks
+    while not walks.isEmpty():
+        onward = walks.join(upward, F.col("ancestor") == F.col("e_from")).where(~F.array_contains("met", F.col("e_to")))
+        walks = onward.select("login", F.col("e_to").alias("ancestor"), F.concat("met", F.array("e_to")).alias("met")).checkpoint()
+        found = found.unionByName(walks)
+    return found.groupBy("login", "ancestor").agg((F.max(F.size("met")) - 1).alias("steps"))
 
 
 def team_size_rollup(users: DataFrame) -> DataFrame:

@@ -18,13 +18,7 @@ from shiftwatch.sources.storage import write_table
 from shiftwatch.sources.tables import check_schema, table_path
 
 # Name under which the overtime reports are published for readers.
-OVERTIME_VIEW = "overtime_status"
-
-
-def publish_temp_view(report: DataFrame, name: str = OVERTIME_VIEW) -> DataFrame:
-    """Register a live report under ``name`` for this session (replacing it)."""
-    report.createOrReplaceTempView(name)
-    return report
+OVERTIME_NAMESPACE, OVERTIME_VIEW = "reports", "overtime_status"
 
 
 def publish_view(report: DataFrame, namespace: str, name: str, location: str) -> DataFrame:

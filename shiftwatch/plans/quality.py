@@ -18,7 +18,7 @@ from shiftwatch.sources.tables import TaskTables
 
 
 def _count_if(cond) -> F.Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")
 
 
 def unmapped_codes(tables: TaskTables) -> DataFrame:

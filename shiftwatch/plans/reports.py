@@ -19,10 +19,11 @@ from shiftwatch.functions.columns import (
     equipment_label,
     plant_label,
     time_text,
+    wall_clock,
 )
 from shiftwatch.functions.policy import BOTH_GRACE, END_GRACE, STRICT, YES, FlagRule, side_label
 from shiftwatch.operators.roster import eligible_tasks
-from shiftwatch.operators.spans import last_stop_group_spans, machine_day_span, worker_day_span
+from shiftwatch.operators.spans import DAY_GRAIN, MACHINE_GRAIN, eligible_extremes, last_stop_group_spans, machine_day_span, worker_day_span
 from shiftwatch.sources.tables import TaskTables
 
 DAILY_LEADER_COLUMNS = (
@@ -139,7 +140,7 @@ def report_daily_end_grace(tables: TaskTables) -> DataFrame:
 
 def flagged_day_spans(tables: TaskTables) -> DataFrame:
     """Day spans with the both-grace flag and the side label (typed)."""
-    spans = worker_day_span(eligible_tasks(tables))
+    spans = worker_day_span(eligible_extremes(tables, DAY_GRAIN))
     return spans.withColumn("FezHE", BOTH_GRACE.flag("first_start", "last_stop", "first_team")).withColumn(
         "hora_extra_inicio_fim", side_label("first_start", "last_stop", "reportdate", "workTeamName")
     )
@@ -166,7 +167,7 @@ def report_daily_classified(tables: TaskTables) -> DataFrame:
 
 def flagged_machine_spans(tables: TaskTables, flagship: bool = False) -> DataFrame:
     """Machine spans with the both-grace flag and the side label (typed)."""
-    spans = machine_day_span(eligible_tasks(tables))
+    spans = machine_day_span(eligible_extremes(tables, MACHINE_GRAIN))
     return spans.withColumn("FezHE", BOTH_GRACE.flag("first_start", "last_stop", "first_team")).withColumn(
         "hora_extra_inicio_fim",
         side_label("first_start", "last_stop", "reportdate", "workTeamName", flagship=flagship),
@@ -235,6 +236,6 @@ def report_equipment_status_as_of(tables: TaskTables, cutoff) -> DataFrame:
     The filter on ``loadtime`` is pushed into the Parquet scan, so only the
     row groups loaded by then are read.
     """
-    cutoff_col = F.lit(cutoff).cast("timestamp_ntz") if not isinstance(cutoff, Column) else cutoff
+    cutoff_col = wall_clock(cutoff) if not isinstance(cutoff, Column) else cutoff
     visible = tables.assignments.where(F.col("loadtime") <= cutoff_col)
     return report_equipment_status(tables.with_assignments(visible))

@@ -1,8 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the five report revisions.
-
-Written in the revisions' own shape (group, rank twice, join rank 1, format)
-so that tests can compare the one-pass Spark plans with it.
-"""
+"""Reference SQL (DuckDB dialect) for the five report revisions."""
 
 from shiftwatch.operators.spans_sql import (
     BOTH_GRACE_FLAG_SQL,
@@ -34,50 +30,25 @@ JOIN workteams wt ON w.workteam = wt.workteam
 WHERE t.supervisor <> 'SUPER'
 """
 
-_GROUP = (
-    'reportdate, siteid, machineid, subgroup, firstname, lastname, leader_firstname, leader_lastname, '
-    '"workTeamName", userid'
-)
-_TIES = (
-    'siteid DESC NULLS LAST, subgroup DESC NULLS LAST, "workTeamName" DESC NULLS LAST, '
-    "firstname DESC NULLS LAST, lastname DESC NULLS LAST"
-)
-_LEADER_TIES = _TIES + ", leader_firstname DESC NULLS LAST, leader_lastname DESC NULLS LAST, machineid DESC NULLS LAST"
-
-
-def daily_leader_report_sql(flag_sql: str) -> str:
+def daily_leader_report_sql(flag: str) -> str:
+    """The flagged worker-days with leader, last machine and the seconds of the last task's stop group."""
+    person = ("siteid", "subgroup", '"workTeamName"', "firstname", "lastname", "leader_firstname", "leader_lastname", "machineid")
+    ties = ", ".join(f"{column} DESC NULLS LAST" for column in person)
+    last = ", ".join(f"first({column} ORDER BY stoptime DESC NULLS FIRST, {ties}) AS {column}" for column in (*person, "seconds"))
     return f"""
-WITH e AS ({ELIGIBLE_WITH_LEADER_SQL}),
-rtf AS (
-  SELECT {_GROUP}, stoptime, CAST(SUM(actualseconds) AS BIGINT) AS disponivel,
-         row_number() OVER (PARTITION BY userid, reportdate ORDER BY stoptime DESC NULLS FIRST, {_LEADER_TIES}) AS rn
-  FROM e WHERE reportdate IS NOT NULL
-  GROUP BY {_GROUP}, stoptime),
-rti AS (
-  SELECT {_GROUP}, starttime,
-         row_number() OVER (PARTITION BY userid, reportdate ORDER BY starttime ASC NULLS LAST, {_LEADER_TIES}) AS rn
-  FROM e WHERE reportdate IS NOT NULL
-  GROUP BY {_GROUP}, starttime),
-spans AS (
-  SELECT rtf.*, rti.starttime AS first_start, rtf.stoptime AS last_stop, rti."workTeamName" AS first_team
-  FROM rtf JOIN rti ON rtf.userid = rti.userid AND rtf.reportdate = rti.reportdate
-  WHERE rtf.rn = 1 AND rti.rn = 1),
-flagged AS (SELECT *, {flag_sql} AS "FezHE" FROM spans)
-SELECT strftime(reportdate, '%d/%m/%Y') AS reportdate,
-       strftime(reportdate, '%d/%m/%Y') || userid AS chave,
-       {PLANT_SQL} AS planta,
-       subgroup,
-       firstname || ' ' || lastname AS colaborador,
-       leader_firstname || ' ' || leader_lastname AS lideranca,
-       "workTeamName",
-       userid AS login,
-       machineid,
-       disponivel AS tempo_total_segundos,
-       CAST(disponivel AS DOUBLE) / 3600 AS tempo_total_hrs,
-       strftime(first_start, '%H:%M') AS inicio_primeira_tarefa,
-       strftime(last_stop, '%H:%M') AS fim_ultima_tarefa,
-       "FezHE"
-FROM flagged WHERE "FezHE" = 'Sim'
+SELECT strftime(reportdate, '%d/%m/%Y') AS reportdate, strftime(reportdate, '%d/%m/%Y') || userid AS chave,
+       {PLANT_SQL} AS planta, subgroup, firstname || ' ' || lastname AS colaborador,
+       leader_firstname || ' ' || leader_lastname AS lideranca, "workTeamName", userid AS login, machineid,
+       seconds AS tempo_total_segundos, CAST(seconds AS DOUBLE) / 3600 AS tempo_total_hrs,
+       strftime(first_start, '%H:%M') AS inicio_primeira_tarefa, strftime(last_stop, '%H:%M') AS fim_ultima_tarefa,
+       'Sim' AS "FezHE"
+FROM (
+  SELECT userid, reportdate, min(starttime) AS first_start, first(stoptime ORDER BY stoptime DESC NULLS FIRST) AS last_stop,
+         first("workTeamName" ORDER BY starttime NULLS LAST, {ties}) AS first_team, {last}
+  FROM (SELECT *, CAST(sum(actualseconds) OVER (PARTITION BY userid, reportdate, stoptime, {", ".join(person)}) AS BIGINT) AS seconds
+        FROM ({ELIGIBLE_WITH_LEADER_SQL}) WHERE reportdate IS NOT NULL)
+  GROUP BY userid, reportdate)
+WHERE {flag} = 'Sim'
 """
 
 

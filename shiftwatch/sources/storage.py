@@ -10,8 +10,10 @@ input gives the same store, so a retried batch is harmless.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging data)."""
     fs, p = _fs_path(spark, path)
@@ -42,39 +49,53 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return stored.select(*df.columns)
 
 
-def upsert_partitions(
-    changes: DataFrame,
-    table_path: str,
-    keys: list[str],
-    partition_col: str,
-    keep=None,
-) -> None:
-    """Replace the rows of ``table_path`` whose ``keys`` appear in ``changes``.
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows stored at ``path``; none if nothing was stored yet, or only an empty result."""
+    if not path_exists(spark, path) or not _has_data(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def in_partitions(column: str, values: list) -> Column:
+    """Whether a partition column has one of ``values``, as literals, so that only those folders are read."""
+    chosen = F.col(column).isin([value for value in values if value is not None])
+    return chosen | F.col(column).isNull() if None in values else chosen
+
+
+def partition_values(rows: DataFrame, column: str) -> list:
+    """The partitions that a change touches: a few dates, however many rows there are."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
+def upsert_partitions(changes: DataFrame, table_path: str, keys: list[str], partition_col: str, keep=None) -> None:
+    """Replace the rows of ``table_path`` whose ``keys`` appear in ``changes``; a NULL key equals NULL.
 
     ``changes`` holds the new version of every touched key; ``keep`` (a
     column) selects which of them are stored, so a key can also leave the
-    table. Only partitions holding a touched key are rewritten.
+    table. Only partitions holding a touched key are read and rewritten.
     """
     spark = changes.sparkSession
     changes = changes.persist()
+    staging = f"{table_path}/_staging/{uuid.uuid4().hex}"
     try:
-        touched_keys = changes.select(*keys).distinct()
-        new_rows = changes.where(keep) if keep is not None else changes
-        staging = f"{table_path}/_staging/{uuid.uuid4().hex}"
-        if path_exists(spark, table_path) and _has_data(spark, table_path):
-            existing = spark.read.parquet(table_path)
-            touched_parts = changes.select(partition_col).distinct()
-            current = existing.join(touched_parts, partition_col, "left_semi")
-            merged = current.join(touched_keys, keys, "left_anti").unionByName(new_rows.select(*existing.columns))
-            merged.write.mode("overwrite").parquet(staging)
-            staged = spark.read.parquet(staging)
-            # Rewrite the touched partitions, including ones left empty now.
-            emptied = touched_parts.join(staged.select(partition_col).distinct(), partition_col, "left_anti")
-            _overwrite_partitions(staged, table_path, partition_col)
-            _clear_partitions(spark, table_path, partition_col, emptied)
-            remove_own_folder(spark, staging)
-        else:
-            new_rows.write.mode("overwrite").partitionBy(partition_col).parquet(table_path)
+        touched = partition_values(changes, partition_col)
+        if not touched:
+            return
+        current = read_stored(spark, table_path, changes.schema).where(in_partitions(partition_col, touched))
+        replaced = changes.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
+        same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+        merged = current.join(replaced, same, "left_anti").select(*changes.columns).unionByName(changes if keep is None else changes.where(keep))
+        merged.write.parquet(staging)
+        staged = spark.read.schema(changes.schema).parquet(staging)
+        left = partition_values(staged, partition_col)
+        # Rows of one date meet in as few files as their size allows.
+        staged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path)
+        for value in touched:
+            if value not in left:
+                folder = f"{table_path}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+                if path_exists(spark, folder):
+                    remove_own_folder(spark, folder)
+        remove_own_folder(spark, staging)
     finally:
         changes.unpersist()
 
@@ -88,30 +109,8 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def _clear_partitions(spark: SparkSession, path: str, partition_col: str, emptied: DataFrame) -> None:
-    """Remove partitions whose last rows left the table (a handful of dates)."""
-    for row in emptied.collect():
-        value = row[partition_col]
-        if value is None:
-            folder = f"{path}/{partition_col}=__HIVE_DEFAULT_PARTITION__"
-        else:
-            folder = f"{path}/{partition_col}={value}"
-        if path_exists(spark, folder):
-            remove_own_folder(spark, folder)
-
-
-def latest_value(spark: SparkSession, path: str, column: str):
-    """Largest ``column`` value stored at ``path``, or None when nothing is stored."""
+def latest_value(spark: SparkSession, path: str, column: str) -> str | None:
+    """Largest ``column`` value stored at ``path``, as text, or None when nothing is stored."""
     if not path_exists(spark, path) or not _has_data(spark, path):
         return None
-    return spark.read.parquet(path).agg(F.max(column)).first()[0]
+    return spark.read.parquet(path).agg(F.max(column).cast("string")).first()[0]

@@ -15,29 +15,35 @@ reads only the records loaded since the previous one.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftwatch.functions.columns import epoch_micros, hour_floor
 from shiftwatch.functions.policy import BOTH_GRACE, YES, side_label
 from shiftwatch.operators.roster import eligible_tasks
 from shiftwatch.operators.spans import DAY_GRAIN, MACHINE_GRAIN, first_task_key, last_task_key
 from shiftwatch.plans.reports import DAILY_CLASSIFIED_COLUMNS, EQUIPMENT_STATUS_COLUMNS, equipment_status_rows
-from shiftwatch.functions.columns import date_text, full_name, plant_label, time_text
+from shiftwatch.functions.columns import date_text, full_name, plant_label, time_text, wall_clock
 from shiftwatch.sources.schemas import ASSIGNMENTS_SCHEMA
-from shiftwatch.sources.storage import latest_value, path_exists, upsert_partitions
+from shiftwatch.sources.storage import in_partitions, is_folder, latest_value, partition_values, read_stored, upsert_partitions
 from shiftwatch.sources.tables import TaskTables
 
 
-def read_task_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """The task log as a stream of Parquet files landing in ``source_dir``.
+def read_task_stream(spark: SparkSession, task_log: str, files_per_batch: int | None = None) -> DataFrame:
+    """The task log as a stream: a folder in which Parquet files land, or a single file.
 
     Files are picked up in arrival order; each record keeps its values.
     """
-    reader = spark.readStream.schema(ASSIGNMENTS_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(ASSIGNMENTS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    if is_folder(spark, task_log):
+        return reader.parquet(task_log)
+    folder, _, name = task_log.rpartition("/")
+    return reader.option("pathGlobFilter", re.sub(r"([\\*?\[\]{}])", r"\\\1", name)).parquet(folder)
 
 
 def partial_spans(eligible: DataFrame, grain) -> DataFrame:
@@ -106,17 +112,22 @@ def daily_rows_from_partials(parts: DataFrame) -> DataFrame:
     )
 
 
-def _prefer_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
-    writer = query_builder.option("checkpointLocation", checkpoint)
+def _run(writer, checkpoint: str, available_now: bool = True):
+    """Start a stream whose state is kept on disk, leaving the session's own setting as it was."""
+    spark = SparkSession.active()
+    before = spark.conf.get(_STATE_STORE)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    if before.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
     if available_now:
         query.awaitTermination()
     return query
@@ -124,8 +135,6 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 def stream_equipment_status(tasks: DataFrame, roster: TaskTables, output: str, checkpoint: str, available_now: bool = True):
     """Keep the flagship report at ``output`` current from the task stream ``tasks``."""
-    spark = tasks.sparkSession
-    _prefer_rocksdb(spark)
     parts = partial_spans(eligible_tasks(roster.with_assignments(tasks)), MACHINE_GRAIN)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -137,8 +146,6 @@ def stream_equipment_status(tasks: DataFrame, roster: TaskTables, output: str, c
 
 def stream_daily_classified(tasks: DataFrame, roster: TaskTables, output: str, checkpoint: str, available_now: bool = True):
     """Keep the classified daily report at ``output`` current; worker-days enter and leave it."""
-    spark = tasks.sparkSession
-    _prefer_rocksdb(spark)
     parts = partial_spans(eligible_tasks(roster.with_assignments(tasks)), DAY_GRAIN)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -150,8 +157,6 @@ def stream_daily_classified(tasks: DataFrame, roster: TaskTables, output: str, c
 
 def stream_task_counts_by_hour(tasks: DataFrame, output: str, checkpoint: str, available_now: bool = True):
     """Running task records and booked seconds per plant code and start hour."""
-    spark = tasks.sparkSession
-    _prefer_rocksdb(spark)
     counts = (
         tasks.where(F.col("starttime").isNotNull())
         .groupBy("siteid", hour_floor("starttime").alias("hour"))
@@ -204,14 +209,14 @@ def stream_usage_with_watermark(
     return _run(writer, checkpoint, available_now)
 
 
-def read_store(spark: SparkSession, output: str, columns) -> DataFrame:
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], _empty_schema(columns))
-    return spark.read.parquet(output).select(*columns)
+def text_schema(columns) -> str:
+    return ", ".join(f"`{c}` string" for c in columns)
 
 
-def _empty_schema(columns) -> str:
-    return ", ".join(f"`{c}` string" for c in columns)
+def read_store(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` as stored at ``output``; no rows if none were stored yet."""
+    stored = read_stored(spark, output, schema)
+    return stored.select(*[field.name for field in StructType.fromDDL(schema)])
 
 
 def refresh_equipment_status(tables: TaskTables, store: str, up_to=None) -> DataFrame:
@@ -229,28 +234,21 @@ def refresh_equipment_status(tables: TaskTables, store: str, up_to=None) -> Data
     marker = latest_value(spark, progress_path, "last_loadtime")
     new = tables.assignments
     if marker is not None:
-        new = new.where(F.col("loadtime") > F.lit(marker))
+        new = new.where(F.col("loadtime") > wall_clock(marker))
     if up_to is not None:
-        new = new.where(F.col("loadtime") <= F.lit(up_to).cast("timestamp_ntz"))
-    new = new.persist()
-    try:
-        newest = new.agg(F.max("loadtime")).first()[0]
-        if newest is not None:
-            fresh = partial_spans(eligible_tasks(tables.with_assignments(new)), MACHINE_GRAIN)
-            if path_exists(spark, state_path):
-                stored = spark.read.parquet(state_path).select(*fresh.columns)
-                touched = stored.join(fresh.select(*MACHINE_GRAIN), list(MACHINE_GRAIN), "left_semi")
-                merged = merge_partial_spans(touched.unionByName(fresh), MACHINE_GRAIN)
-            else:
-                merged = fresh
-            # Cut the lineage to the stored state before that state is rewritten.
-            merged = merged.checkpoint()
-            upsert_partitions(merged, state_path, list(MACHINE_GRAIN), "reportdate")
-            upsert_partitions(equipment_rows_from_partials(merged), report_path, list(MACHINE_GRAIN), "reportdate")
-            spark.createDataFrame([(newest,)], "last_loadtime timestamp_ntz").write.mode("append").parquet(progress_path)
-    finally:
-        new.unpersist()
-    return read_store(spark, report_path, EQUIPMENT_STATUS_COLUMNS)
+        new = new.where(F.col("loadtime") <= wall_clock(up_to))
+    newest = new.agg(F.max("loadtime").cast("string")).first()[0]
+    if newest is not None:
+        new = new.where(F.col("loadtime") <= wall_clock(newest))
+        # Checkpoints cut the lineage to the stored state before that state is rewritten.
+        fresh = partial_spans(eligible_tasks(tables.with_assignments(new)), MACHINE_GRAIN).checkpoint()
+        touched = in_partitions("reportdate", partition_values(fresh, "reportdate"))
+        stored = read_stored(spark, state_path, fresh.schema).where(touched).join(fresh.select(*MACHINE_GRAIN), list(MACHINE_GRAIN), "left_semi")
+        merged = merge_partial_spans(stored.select(*fresh.columns).unionByName(fresh), MACHINE_GRAIN).checkpoint()
+        upsert_partitions(merged, state_path, list(MACHINE_GRAIN), "reportdate")
+        upsert_partitions(equipment_rows_from_partials(merged), report_path, list(MACHINE_GRAIN), "reportdate")
+        spark.range(1).select(wall_clock(newest).alias("last_loadtime")).write.mode("append").parquet(progress_path)
+    return read_store(spark, report_path, text_schema(EQUIPMENT_STATUS_COLUMNS))
 
 
 __all__ = [
@@ -263,4 +261,5 @@ __all__ = [
     "stream_equipment_status",
     "stream_task_counts_by_hour",
     "stream_usage_with_watermark",
+    "text_schema",
 ]
