@@ -24,8 +24,10 @@ from shiftwatch.llm.words import slices
 from shiftwatch.session import bounded_broadcast
 
 
-#: A feature counts if at least so many positive rows, and this share of them, have it.
-MIN_ROWS, MIN_SHARE = 5, 0.0125
+#: A feature counts if this share of the positive rows have it, but 5 rows at least and 20 at most are asked for.
+MIN_SHARE, MIN_ROWS = 0.04, (5, 20)
+#: Score from which on a text counts as positive.
+THRESHOLD = 0.3
 
 
 @dataclass
@@ -62,16 +64,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(positive: Rows, unlabelled: Rows, prior: float, size: int, steps: int = 150, rate: float = 0.05, penalty: float = 1e-4) -> Model:
+def fit(positive: Rows, unlabelled: Rows, prior: float, size: int, steps: int = 150, rate: float = 0.05, penalty: float = 0.3) -> Model:
     """Minimise the risk above with logistic loss and Adam steps over all given rows.
 
     Features that too few positive rows share can only be learned by heart, so they are left out.
     """
-    common = np.bincount(positive.index, minlength=size) >= max(MIN_ROWS, MIN_SHARE * (len(positive.first) - 1))
+    common = np.bincount(positive.index, minlength=size) >= np.clip(MIN_SHARE * (len(positive.first) - 1), *MIN_ROWS)
     positive, unlabelled = (Rows(rows.first, rows.index, rows.value * common[rows.index]) for rows in (positive, unlabelled))
     weights, bias = np.zeros(size), float(np.log(prior / (1 - prior)))
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     n_positive, n_unlabelled = len(positive.first) - 1, len(unlabelled.first) - 1
+    penalty /= n_positive  # the fewer examples, the less they are trusted
     for step in range(1, steps + 1):
         p, u = _sigmoid(positive.dot(weights) + bias), _sigmoid(unlabelled.dot(weights) + bias)
         negative_risk = -np.log(1 - u + 1e-12).mean() + prior * np.log(1 - p + 1e-12).mean()
@@ -87,7 +90,11 @@ def fit(positive: Rows, unlabelled: Rows, prior: float, size: int, steps: int =
         move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights -= move[:-1]
         bias -= move[-1]
-    return Model(weights, bias)
+    # Unlabelled texts hold as many positives as the prior says: THRESHOLD goes where it parts them,
+    # halfway between the scores a little to either side.
+    margin = 0.1 * min(prior, 1 - prior)
+    low, high = np.quantile(unlabelled.dot(weights), [1 - prior - margin, 1 - prior + margin])
+    return Model(weights, float(np.log(THRESHOLD / (1 - THRESHOLD)) - (low + high) / 2))
 
 
 def _sample(rows: DataFrame, count: int, limit: int, salt: int) -> DataFrame:

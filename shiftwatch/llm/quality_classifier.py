@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwatch.llm.pu_learning import Rows, fold, score, train
+from shiftwatch.llm.pu_learning import THRESHOLD, Rows, fold, score, train
 from shiftwatch.llm.words import split_words
 
 TRIGRAMS = 1 << 14
@@ -24,7 +24,6 @@ EXTRA = 4
 #: Bounds of the training sample, in documents.
 POSITIVES = 3_000
 UNLABELLED = 6_000
-THRESHOLD = 0.3
 FOLDS, HELD_OUT = 5, 0
 
 

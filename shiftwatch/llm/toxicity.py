@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwatch.llm.pu_learning import Rows, fold, score, train
+from shiftwatch.llm.pu_learning import THRESHOLD, Rows, fold, score, train
 from shiftwatch.llm.words import split_words
 
 FEATURES = 1 << 18
 #: Bounds of the training sample, in documents.
 POSITIVES = 4_000
 UNLABELLED = 8_000
-THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
 
 
