@@ -73,7 +73,8 @@ class TextEncoder:
         self.older: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4")
+        # The fast call leaves out the offsets, which take most of the time.
+        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, parts: set[str]) -> None:
         if len(self.known) > CACHE_PARTS:
