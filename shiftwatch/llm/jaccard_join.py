@@ -12,8 +12,10 @@ Sets of up to 64 shingles are joined on their smallest hashes instead, which mis
 
 No group of equal bands is expanded into pairs. Documents with equal sets are put together first.
 Then each document is compared with a few small members of its groups, linked documents are
-merged, and only documents still apart within a group are compared with each other, after the
-distance of a 256-bit sketch has ruled out most. All links found are verified on the shingles.
+merged, and groups with documents still apart are split again by their rarest shingles: of sets that
+link, each has a shared one among the rarer quarter of its own, or just behind it. So documents that
+only have a passage in common don't meet, however many they are. Of the pairs left, the distance of
+a 256-bit sketch rules out most, and all links found are verified on the shingles.
 
 Nulls and odd input: texts without a word have no shingles and link with nothing; shorter ones than
 5 words are one shingle. Rows without doc_id are left out of the join. Rows that repeat a doc_id
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 
 from shiftwatch.llm.components import connected_components
 from shiftwatch.llm.storage import materialise
-from shiftwatch.llm.words import mix, shingles, slices
+from shiftwatch.llm.words import mix, shingles, slices, text_bytes
 
 SHINGLE = 5
 SMALL_SET = 64
@@ -119,6 +121,13 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "shingles"):
+        data, ends = text_bytes(batch.column("shingles"))
+        row = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(ends) // 8))
+        yield pa.record_batch([batch.column("doc_id").take(row), batch.column("component_id").take(row), pa.array(np.frombuffer(data.tobytes(), np.int64))], ["doc_id", "component_id", "shingle"])
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -142,6 +151,19 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_linked, "a bigint, b bigint")
 
 
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """``shingle``, ``doc_id`` and ``component_id``: the shingles under which documents of different components must meet.
+
+    ``sets`` has doc_id, component_id and shingles. A set shares three quarters of its shingles with any
+    it links to, so the rarest shared one has at least that many of its own, itself included, from it on.
+    """
+    single = sets.mapInArrow(_single_shingles, "doc_id bigint, component_id bigint, shingle bigint").repartition("shingle")
+    common = single.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y").select("shingle", "documents")
+    sizes = sets.groupBy("doc_id").agg(F.min(F.length("shingles") / 8).alias("size"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("documents"), "shingle"))
+    return single.join(common, "shingle").withColumn("place", place).join(sizes, "doc_id").where("4 * place >= 3 * size").select("shingle", "doc_id", "component_id")
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document of ``documents`` (doc_id, text).
 
@@ -154,7 +176,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     classes = described.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("class_id"))
     members = described.select("doc_id", "n_shingles", "low", "high").join(classes, ["n_shingles", "low", "high"], "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
     first = classes.select(F.col("class_id").alias("doc_id")).distinct()
-    keyed = described.select("doc_id", F.explode("keys").alias("key")).join(first, "doc_id", "left_semi").repartition("key")
+    keyed = described.select("doc_id", "keys").join(first, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key")).repartition("key")
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").select("key", "centre")
     groups = materialise(keyed.join(shared, "key").select("key", "doc_id", "centre"), "bands")
 
@@ -169,12 +191,13 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = materialise(_verify(tries, sets), "links")
     merged = connected_components(links)
 
-    # Documents of one group that are still apart: compare each with all others that it may link with.
+    # Documents of one group that are still apart: compare those that share a rare shingle.
     placed = groups.select("key", "doc_id").join(merged, "doc_id", "left").select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     apart = placed.groupBy("key").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y").select("key")
-    open_groups = materialise(placed.join(apart, "key", "left_semi").join(sketches, "doc_id"), "apart")
-    left, right = open_groups.alias("l"), open_groups.alias("r")
-    rest = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.doc_id") > F.col("r.doc_id")) & (F.col("l.component_id") != F.col("r.component_id")) & _may_link("l", "r"))
+    unsettled = materialise(placed.join(apart, "key", "left_semi").select("doc_id", "component_id").distinct(), "apart")
+    rare = materialise(_rare_shingles(sets.join(unsettled, "doc_id")).join(sketches, "doc_id"), "rare")
+    left, right = rare.alias("l"), rare.alias("r")
+    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.doc_id") > F.col("r.doc_id")) & (F.col("l.component_id") != F.col("r.component_id")) & _may_link("l", "r"))
     rest = rest.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct().join(tries, ["a", "b"], "left_anti")
     links = links.unionByName(materialise(_verify(rest, sets), "links"))
     merged = connected_components(links).withColumnRenamed("doc_id", "class_id")
