@@ -69,7 +69,7 @@ class TextEncoder:
         self.model = Tokenizer.from_file(model_path)
         self.model.encode_special_tokens = True  # their names in a text are ordinary text
         self.line_end = self.ids("\n")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"\n": self.line_end.tobytes()}
         self.older: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
@@ -78,7 +78,7 @@ class TextEncoder:
 
     def _learn(self, parts: set[str]) -> None:
         if len(self.known) > CACHE_PARTS:
-            self.known, self.older = {}, self.known
+            self.known, self.older = {"\n": self.line_end.tobytes()}, self.known
         new = []
         for part in parts.difference(self.known):
             if part in self.older:
@@ -96,16 +96,16 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text."""
         cut = [_parts(text) for text in texts]
-        self._learn({part for lines in cut for line in lines for part in line})
-        known, line_end = self.known, self.line_end.tobytes()
-        return [line_end.join([b"".join([known[part] for part in line]) for line in lines]) if lines else self.ids(text).tobytes() for text, lines in zip(texts, cut, strict=True)]
+        self._learn(set().union(*cut))
+        ids_of = self.known.__getitem__
+        return [b"".join(map(ids_of, parts)) if parts else self.ids(text).tobytes() for text, parts in zip(texts, cut, strict=True)]
 
 
-def _parts(text: str) -> list[list[str]]:
-    """Lines of a text, cut before each blank; nothing if it has any other or neighbouring white space."""
-    if not text or text[0] in " \n" or text[-1] in " \n" or any(pair in text for pair in _PAIRS) or _OTHER_BLANK.search(text):
+def _parts(text: str) -> list[str]:
+    """A text cut before each blank and around each line end; nothing if it has any other or neighbouring white space."""
+    if not text or text[0] in " \n" or text[-1] in " \n" or "\0" in text or any(pair in text for pair in _PAIRS) or _OTHER_BLANK.search(text):
         return []
-    return [line.replace(" ", "\n ").split("\n") for line in text.split("\n")]
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
 @lru_cache(2)
