@@ -56,7 +56,10 @@ def test_large_shards_are_split_without_loss(spark, texts, monkeypatch):
     assert {row.doc_id: row.n_removed for row in substring_dedup.removal_digest(documents(spark, texts)).collect()} == whole
 
 
-def test_near_duplicates_meet_in_one_group(spark, texts):
+@pytest.mark.parametrize("first_centres", [jaccard_join.FIRST_CENTRES, 0])
+def test_near_duplicates_meet_in_one_group(spark, texts, monkeypatch, first_centres):
+    """Without first comparisons, all links must be found by rare shingles."""
+    monkeypatch.setattr(jaccard_join, "FIRST_CENTRES", first_centres)
     sets = []
     for text in texts:
         own = re.sub(r"[A-Z]", lambda match: match[0].lower(), text or "").encode().split()
