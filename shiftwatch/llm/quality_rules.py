@@ -4,9 +4,8 @@ Two judgements are made of every document:
 
 * fixed measures of its text (words, symbols, repeated lines and passages), and
 * a log-likelihood ratio: its hashed n-grams, scored by how much likelier they are in
-  trusted documents than in the whole corpus, divided by their number. The n-grams are pairs of
-  neighbouring word endings, which show how a text is written in any language and stay few
-  enough to be counted well.
+  trusted documents than in the whole corpus, divided by their number. The n-grams are all
+  tokens of the text and all pairs of neighbouring ones, so every character counts.
 
 The ratio comes from two multinomials over a fixed number of buckets, so the model stays the
 same size whatever the corpus, and every document gets the same verdict in every run.
@@ -19,6 +18,8 @@ here are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,31 +27,40 @@ from shiftwatch.session import bounded_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters: no blanks part the words of these scripts.
+UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+#: Runs of letters and digits, single characters of unspaced scripts, and runs of other marks: "end.***" is the tokens "end" and ".***".
+TOKEN = rf"[a-zA-Z0-9_[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]+|[{UNSPACED}]|[^\p{{L}}\p{{M}}\p{{N}}_\s{UNSPACED}]+"
 SYMBOLS = "#*$%&|<>"
 
 BUCKETS = 1 << 14
-#: Characters of a word that count as its ending.
-ENDING = 3
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 #: Mean log ratio per n-gram below which a document looks unlike the trusted ones.
-MIN_LOG_RATIO = -0.12
+MIN_LOG_RATIO = -0.1
 
 
 def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
-def word_pairs(words: Column) -> Column:
-    """Each word with the one after it; with the last one, null."""
-    after = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.arrays_zip(words.alias("word"), after.alias("next"))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _joined(hashes: Column, step: int) -> Column:
+    """Each hash combined with the one ``step`` places on; with none there, it stands alone."""
+    return F.transform(hashes, lambda value, at: F.xxhash64(value, F.get(hashes, at + step)))
 
 
-def _bucket(pair: str) -> Column:
-    ending = lambda name: F.substring(F.col(pair)[name], -ENDING, ENDING)
-    return F.when(F.col(pair)["word"].isNotNull(), F.pmod(F.xxhash64(ending("word"), ending("next")), F.lit(BUCKETS)).cast("int"))
+def ngram_buckets(text: Column) -> Column:
+    """Buckets of all tokens of a text and of all pairs of neighbouring tokens."""
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
+    pairs = lambda hashes: F.slice(_joined(hashes, 1), 1, F.greatest(F.size(hashes) - 1, F.lit(0)))
+    ngrams = _with(F.transform(tokens, lambda token: F.xxhash64(token)), lambda hashes: F.concat(hashes, pairs(hashes)))
+    return F.transform(ngrams, lambda value: F.pmod(value, F.lit(BUCKETS)).cast("int"))
 
 
 def bucket_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -63,9 +73,7 @@ def bucket_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     counts = (
         documents.select("doc_id", "text")
         .join(trusted, "doc_id", "left")
-        .withColumn("words", split_words(F.col("text")))
-        .select("is_trusted", F.explode(word_pairs(F.col("words"))).alias("pair"))
-        .select("is_trusted", _bucket("pair").alias("bucket"))
+        .select("is_trusted", F.explode(ngram_buckets(F.col("text"))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("in_all"), F.count("is_trusted").alias("in_trusted"))
     )
@@ -83,20 +91,16 @@ def measure(documents: DataFrame) -> DataFrame:
     """Fixed measures of every text: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
 
     ``n_repeat_words`` counts the words that lie in a run of 8 words found twice or more in the
-    same text. The other columns of ``documents`` are kept, and ``_words`` holds the words.
+    same text. The other columns of ``documents`` are kept.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    # Runs of 8 words are put together from runs of 4, and those from runs of 2.
+    runs = lambda hashes: _with(_joined(hashes, 1), lambda twos: _with(_joined(twos, 2), lambda fours: _joined(fours, 4)))
     found = (
         documents.withColumn("_words", split_words(F.col("text")))
         .withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("_hashes", F.transform("_words", lambda word: F.xxhash64(word)))
         .withColumn("n_words", F.size("_words").cast("long"))
-        .withColumn(
-            "_windows",
-            F.when(F.col("n_words") > WINDOW, F.transform(F.sequence(F.lit(1), (F.col("n_words") - WINDOW + 1).cast("int")), lambda at: F.xxhash64(F.slice("_hashes", at, WINDOW)))).otherwise(
-                F.array().cast("array<bigint>")
-            ),
-        )
+        .withColumn("_windows", F.slice(_with(F.transform("_words", lambda word: F.xxhash64(word)), runs), 1, F.greatest(F.size("_words") - WINDOW + 1, F.lit(0))))
         .withColumn(
             "_sorted",
             F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), F.array_sort(F.transform("_windows", lambda value, at: F.struct(value.alias("value"), at.alias("at"))))),
@@ -112,7 +116,6 @@ def measure(documents: DataFrame) -> DataFrame:
     )
     return found.select(
         *documents.columns,
-        "_words",
         "n_words",
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
@@ -126,17 +129,11 @@ def judge(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", "text")
     weights = bucket_weights(rows, trusted).scalar()
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    own = ["_row", "doc_id", *measures]
-    ratios = (
-        measure(rows)
-        .withColumn("_row", F.monotonically_increasing_id())
-        .select(*own, F.explode_outer(word_pairs(F.col("_words"))).alias("pair"))
-        .select(*own, F.get(weights, _bucket("pair")).alias("ratio"))
-        .groupBy(*own)
-        .agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("log_ratio"))
-    )
+    # The weights are a column first, since Spark takes no subquery inside a higher-order function.
+    ratio = F.aggregate("_buckets", F.lit(0.0), lambda total, bucket: total + F.get("_weights", bucket)) / F.greatest(F.size("_buckets"), F.lit(1))
+    judged = measure(rows).withColumn("_weights", weights).withColumn("_buckets", ngram_buckets(F.col("text"))).withColumn("log_ratio", ratio)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return ratios.select("doc_id", *measures, failed.alias("base_failed"), (~failed & (F.col("log_ratio") >= MIN_LOG_RATIO)).alias("kept"), "log_ratio")
+    return judged.select("doc_id", *measures, failed.alias("base_failed"), (~failed & (F.col("log_ratio") >= MIN_LOG_RATIO)).alias("kept"), "log_ratio")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

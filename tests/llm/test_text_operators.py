@@ -97,6 +97,24 @@ def test_text_unlike_the_trusted_is_rejected(spark):
     assert kept == set(range(30))
 
 
+@pytest.mark.parametrize("spoil", [lambda word: "$$$" + word, lambda word: word[:1] + "<b>" + word[1:], lambda word: "qzx" + word[-3:]])
+def test_junk_anywhere_in_words_is_rejected(spark, spoil):
+    """The texts are made up; the spoilt words keep their endings."""
+    good = [" ".join(words(60)) for _ in range(30)]
+    rows = documents(spark, good + [" ".join(map(spoil, words(60))) for _ in range(5)])
+    kept = {row.doc_id for row in quality_rules.judge(rows, rows.where("doc_id < 30")).where("kept").collect()}
+    assert kept == set(range(30))
+
+
+def test_text_without_blanks_is_read_whole(spark):
+    """Made-up runs of Chinese characters; only their middles differ."""
+    run = lambda signs: "中" + "".join(RANDOM.choices(signs, k=40)) + "的文字"
+    texts = [" ".join(run("天地人山水火") for _ in range(25)) for _ in range(30)] + [" ".join(run("錕斤拷燙屯") for _ in range(25)) for _ in range(5)]
+    rows = documents(spark, texts)
+    kept = {row.doc_id for row in quality_rules.judge(rows, rows.where("doc_id < 30")).where("kept").collect()}
+    assert kept == set(range(30))
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     item, other = words(40), words(30)
     edited = [word if place != 20 else "changed" for place, word in enumerate(item)]
