@@ -1,7 +1,7 @@
 """URL filter: given rules first, then association rules mined from the URLs those rules decide.
 
 URLs that a given rule allows or blocks are the labelled examples. FP-growth finds the
-combinations of URL tokens (host labels, leading path parts, file ending) that go with one
+combinations of URL tokens (host labels, path parts, file ending) that go with one
 verdict; those with enough support and confidence, and no shorter combination as good, become
 rules. An inverted index from each rule's rarest token finds the rules that a URL meets. The
 strongest one decides; a URL that meets none is allowed.
@@ -34,8 +34,6 @@ GIVEN_RULES = (
 MIN_SUPPORT = 0.002
 #: Least share of those URLs that must have the rule's verdict.
 MIN_CONFIDENCE = 0.9
-#: Path parts that count as tokens; deeper ones name single pages rather than sections.
-PATH_PARTS = 2
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -57,17 +55,37 @@ def url_tokens(host: Column, path: Column) -> Column:
     """Distinct tokens of a URL, each marked with the part of the URL it comes from; numbers count as one token."""
     labels = F.filter(F.split(host, r"\."), lambda label: label != "")
     parts = F.filter(F.split(path, "/"), lambda part: part != "")
-    parts = F.transform(F.slice(parts, 1, PATH_PARTS), lambda part, at: F.concat(F.lit("path"), at.cast("string"), F.lit("="), F.regexp_replace(part, "[0-9]+", "0")))
+    parts = F.transform(parts, lambda part, at: F.concat(F.lit("path"), at.cast("string"), F.lit("="), F.regexp_replace(part, "[0-9]+", "0")))
     ending = F.regexp_extract(path, r"\.([A-Za-z]{1,5})$", 1)
     return F.array_distinct(F.concat(F.transform(labels, lambda label: F.concat(F.lit("host="), label)), parts, F.array(F.concat(F.lit("file="), ending))))
 
 
+def _twins(labelled: DataFrame, min_support: float) -> list[list[str]]:
+    """Groups of tokens that occur in the same rows of ``labelled``, among those with enough support."""
+    sets = labelled.groupBy("tokens").agg(F.count("*").alias("uses")).select("uses", F.xxhash64("tokens").alias("place"), F.explode("tokens").alias("token"))
+    frequent = sets.groupBy("token").agg(F.sum("uses").alias("uses"), F.bit_xor("place").alias("places")).where(F.col("uses") >= min_support * labelled.count())
+    return [row.tokens for row in frequent.groupBy("uses", "places").agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1).collect()]
+
+
+def _with_twins(rules: DataFrame, twins: list[list[str]]) -> DataFrame:
+    """The rules, and each of them again with every choice of twins in place of its tokens."""
+    known = F.create_map(*(part for group in twins for part in (F.lit(group[0]), F.array(*map(F.lit, group)))))
+    choices = lambda token: F.coalesce(F.try_element_at(known, token), F.array(token))
+    longer = lambda done, token: F.flatten(F.transform(done, lambda some: F.transform(choices(token), lambda choice: F.concat(some, F.array(choice)))))
+    return rules.withColumn("tokens", F.explode(F.aggregate("tokens", F.array(F.array().cast("array<string>")), longer))).withColumn("tokens", F.array_sort("tokens"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules (tokens, verdict, confidence, support) from rows of ``tokens`` and ``verdict``.
 
     A rule is dropped if some of its tokens alone make a rule for the same verdict that is as sure.
+    Of tokens that always occur together, as the parts of a long shared path do, only one is mined:
+    their combinations double with each part, and all but those with a single one would be dropped.
     """
-    marked = labelled.where(F.col("verdict").isNotNull()).select(F.concat("tokens", F.array(F.concat(F.lit("verdict="), F.col("verdict")))).alias("items"))
+    labelled = labelled.where(F.col("verdict").isNotNull())
+    twins = _twins(labelled, min_support)
+    mined = F.array_except("tokens", F.array(*(F.lit(token) for group in twins for token in group[1:])).cast("array<string>"))
+    marked = labelled.select(F.concat(mined, F.array(F.concat(F.lit("verdict="), F.col("verdict")))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(marked)
     verdicts = F.regexp_extract(F.col("consequent")[0], "^verdict=(.*)$", 1)
     rules = (
@@ -83,7 +101,8 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
         .select("tokens", "verdict")
         .distinct()
     )
-    return rules.join(redundant, ["tokens", "verdict"], "left_anti")
+    kept = rules.join(redundant, ["tokens", "verdict"], "left_anti")
+    return _with_twins(kept, twins) if twins else kept
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -72,3 +72,12 @@ def test_mined_url_rules(spark):
     pages = spark.createDataFrame([(number, url) for number, (url, _) in enumerate(rows)], "page_id bigint, url string")
     verdicts = {row.host + row.path: row.verdict for row in url_rules.judge_urls(pages).collect()}
     assert verdicts["b.net/de/spam/2"] == "block" and verdicts["b.net/fr/x"] == "allow"
+
+
+@pytest.mark.parametrize("between", ["2024", "/".join(f"part{letter}" for letter in "abcdefghijklmnopqrstuvwxyz")])
+def test_deep_path_parts_make_rules(spark, between):
+    """The telling part is the third or the last of many."""
+    rows = [f"http://a.com/de/{between}/ads/1"] * 30 + [f"http://a.com/fr/{between}/news/1"] * 30 + [f"http://b.net/en/{between}/ads/2", f"http://b.net/en/{between}/news/2"]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id bigint, url string")
+    verdicts = {row.page_id: row.verdict for row in url_rules.judge_urls(pages).collect()}
+    assert (verdicts[60], verdicts[61]) == ("block", "allow")
