@@ -14,8 +14,9 @@ search works alike for a few items or very many. Beyond the bit map, items and d
 ordinary joins on the hash.
 
 Nulls and odd input: null, empty and blank texts have no shingles and match nothing. An item or
-document of fewer than 5 words is one shingle, the whole of it. Repeated items are each reported.
-Empty tables give an empty result.
+document of fewer than 5 words is one shingle, the whole of it. An item row that
+occurs several times counts once; different texts under one item_id are searched and reported each
+on its own. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ MAP_BITS = 1 << 24
 
 
 def _item_shingles(items: DataFrame) -> DataFrame:
-    """``item_id``, ``hash`` and ``in_sketch`` of every distinct shingle; ``n_shingles`` of the item."""
+    """``item_id``, ``text_hash``, ``hash`` and ``in_sketch`` of every distinct shingle; ``n_shingles`` of the item."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -44,10 +45,12 @@ def _item_shingles(items: DataFrame) -> DataFrame:
             sizes = np.diff(first)
             rank = np.arange(len(hashes)) - np.repeat(first[:-1], sizes)  # hashes of a text come sorted
             sketch = sizes - np.ceil(CONTAINMENT * sizes - 1e-9).astype(np.int64) + 1
-            columns = [batch.column("item_id").take(pa.array(np.repeat(np.arange(batch.num_rows), sizes))), pa.array(hashes.view(np.int64)), pa.array(rank < np.repeat(sketch, sizes)), pa.array(np.repeat(sizes, sizes), pa.int64())]
-            yield pa.record_batch(columns, ["item_id", "hash", "in_sketch", "n_shingles"])
+            row = pa.array(np.repeat(np.arange(batch.num_rows), sizes))
+            columns = [batch.column("item_id").take(row), batch.column("text_hash").take(row), pa.array(hashes.view(np.int64)), pa.array(rank < np.repeat(sketch, sizes)), pa.array(np.repeat(sizes, sizes), pa.int64())]
+            yield pa.record_batch(columns, ["item_id", "text_hash", "hash", "in_sketch", "n_shingles"])
 
-    return items.select("item_id", "text").mapInArrow(run, "item_id bigint, hash bigint, in_sketch boolean, n_shingles bigint")
+    rows = items.select("item_id", "text").distinct().withColumn("text_hash", F.xxhash64("text"))
+    return rows.mapInArrow(run, "item_id bigint, text_hash bigint, hash bigint, in_sketch boolean, n_shingles bigint")
 
 
 def _bit_map(hashes: DataFrame) -> np.ndarray:
@@ -83,7 +86,7 @@ def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     found = documents.select("doc_id", "text").mapInArrow(search, "doc_id bigint, hash bigint").distinct()
     return (
         found.join(wanted, "hash")
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "item_id", "text_hash")
         .agg(F.count("*").alias("shared"), F.max("in_sketch").alias("met_sketch"), F.first("n_shingles").alias("n_shingles"))
         .where(F.col("met_sketch") & (F.col("shared") >= CONTAINMENT * F.col("n_shingles")))
         .select("doc_id", "item_id", (F.col("shared") / F.col("n_shingles")).alias("containment"), "n_shingles")

@@ -124,6 +124,14 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert found == {(0, 1): 1.0, (1, 1): round(31 / 36, 3), (5, 4): 1.0}
 
 
+def test_repeated_item_rows_count_once(spark):
+    item, other = words(40), words(40)
+    rows = [(1, " ".join(item)), (1, " ".join(item)), (1, " ".join(other))]
+    texts = [" ".join(words(50) + item[:22] + words(50)), " ".join(item), " ".join(item + other)]
+    found = decontamination.find_items(documents(spark, texts), spark.createDataFrame(rows, "item_id bigint, text string")).collect()
+    assert sorted((row.doc_id, row.item_id, row.containment) for row in found) == [(1, 1, 1.0), (2, 1, 1.0), (2, 1, 1.0)]
+
+
 def test_byte_bpe_matches_the_library_and_round_trips(spark, texts):
     tiktoken = pytest.importorskip("tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
