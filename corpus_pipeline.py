@@ -38,8 +38,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    return _without(docs, decontamination.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Drops documents that hold a benchmark item of 5 words or more; shorter ones occur in any text."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    items = items.where(decontamination.word_count(F.col("text")) >= decontamination.SHINGLE)
+    return _without(docs, decontamination.find_items(docs, items))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

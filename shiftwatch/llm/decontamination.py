@@ -13,8 +13,8 @@ Documents are read once, against a bit map of fixed size that holds the items' h
 search works alike for a few items or very many. Beyond the bit map, items and documents meet in
 ordinary joins on the hash.
 
-Nulls and odd input: null, empty and blank texts have no shingles and match nothing. An item or
-document of fewer than 5 words is one shingle, the whole of it. An item row that
+Nulls and odd input: null, empty and blank texts have no shingles and match nothing. An item of
+fewer than 5 words is one shingle, the whole of it, and is searched for among the runs of as many words. An item row that
 occurs several times counts once; different texts under one item_id are searched and reported each
 on its own. Empty tables give an empty result.
 """
@@ -25,9 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftwatch.llm.quality_rules import split_words
 from shiftwatch.llm.words import shingles, slices
 
 SHINGLE = 5
@@ -36,6 +37,10 @@ CONTAINMENT = 0.75
 MAP_BITS = 1 << 24
 
 
+def word_count(text: Column) -> Column:
+    return F.size(split_words(text))
+
+
 def _item_shingles(items: DataFrame) -> DataFrame:
     """``item_id``, ``text_hash``, ``hash`` and ``in_sketch`` of every distinct shingle; ``n_shingles`` of the item."""
 
@@ -71,13 +76,16 @@ def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``containment`` of every item that a document holds, and ``n_shingles`` of the item."""
     spark = documents.sparkSession
     wanted = _item_shingles(items).checkpoint()
+    short = items.select(word_count(F.col("text")).alias("length")).where(F.col("length").between(1, SHINGLE - 1)).distinct().collect()
+    lengths = [SHINGLE, *(row.length for row in short)]
     maps = spark.sparkContext.broadcast((_bit_map(wanted.where("in_sketch")), _bit_map(wanted)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches, every = maps.value
         for batch in slices(batches):
-            hashes, first = shingles(batch.column("text"), SHINGLE, distinct=False)
-            row = np.repeat(np.arange(batch.num_rows), np.diff(first))
+            runs = [shingles(batch.column("text"), length, distinct=False) for length in lengths]
+            hashes = np.concatenate([own for own, _ in runs])
+            row = np.concatenate([np.repeat(np.arange(batch.num_rows), np.diff(first)) for _, first in runs])
             hit = _in_map(every, hashes)
             hashes, row = hashes[hit], row[hit]
             searched = np.isin(row, row[_in_map(sketches, hashes)])

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from shiftwatch.llm import byte_bpe, decontamination, jaccard_join, quality_rules, substring_dedup, token_store
 
 RANDOM = random.Random(7)
@@ -132,6 +133,16 @@ def test_repeated_item_rows_count_once(spark):
     assert sorted((row.doc_id, row.item_id, row.containment) for row in found) == [(1, 1, 1.0), (2, 1, 1.0), (2, 1, 1.0)]
 
 
+def test_short_items_are_found_inside_documents(spark, tmp_path):
+    item = words(5)
+    texts = [" ".join(words(30) + ["Quick", "fox"] + words(30)), " ".join(words(30) + ["fox", "quick"]), " ".join(words(30) + item), "quick fox"]
+    items = spark.createDataFrame([(1, "quick fox"), (2, " ".join(item))], "item_id bigint, text string")
+    rows = documents(spark, texts)
+    assert {(row.doc_id, row.item_id) for row in decontamination.find_items(rows, items).collect()} == {(0, 1), (3, 1), (2, 2)}
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {row.doc_id for row in corpus_pipeline.drop_contaminated_documents(spark, rows, str(tmp_path)).collect()} == {0, 1, 3}
+
+
 def test_byte_bpe_matches_the_library_and_round_trips(spark, texts):
     tiktoken = pytest.importorskip("tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
