@@ -42,6 +42,8 @@ END_ID = 2
 DICTIONARY_BYTES = 64 << 10
 #: Documents whose ids train the dictionary, at most about this many.
 DICTIONARY_DOCUMENTS = 2_000
+#: Of a longer text, so many slices of so many ids train the dictionary.
+SAMPLE_SLICES, SLICE_IDS = 8, 256
 BLOCK_BYTES = 1 << 20
 LEVEL = 3
 #: Text parts whose ids are kept in memory.
@@ -117,6 +119,15 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if data else None
 
 
+def _sample(ids: bytes) -> bytes:
+    """All ids of a text, or of a long one slices spread evenly from its start to its end."""
+    size = 4 * SLICE_IDS
+    if len(ids) <= SAMPLE_SLICES * size:
+        return ids
+    starts = np.linspace(0, len(ids) // 4 - SLICE_IDS, SAMPLE_SLICES).astype(int) * 4
+    return b"".join(ids[start : start + size] for start in starts.tolist())
+
+
 def train_dictionary(documents: DataFrame, model_path: str) -> bytes:
     """A zstandard dictionary from the ids of about DICTIONARY_DOCUMENTS documents, spread evenly by hash.
 
@@ -125,13 +136,12 @@ def train_dictionary(documents: DataFrame, model_path: str) -> bytes:
     rows = documents.count()
     spread = 1 << 30
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(spread)) < int(min(1.0, DICTIONARY_DOCUMENTS / max(rows, 1)) * spread)
-    # A training sample needs no more than the first few thousand characters of a text.
-    sample = documents.where(chosen).select(F.substring("text", 1, 4000).alias("text")).limit(2 * DICTIONARY_DOCUMENTS)
+    sample = documents.where(chosen).select("text").limit(2 * DICTIONARY_DOCUMENTS)
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_path)
         for batch in slices(batches):
-            yield pa.record_batch([pa.array(encoder.encode(batch.column("text").fill_null("").to_pylist()), pa.binary())], ["ids"])
+            yield pa.record_batch([pa.array(map(_sample, encoder.encode(batch.column("text").fill_null("").to_pylist())), pa.binary())], ["ids"])
 
     samples = [bytes(row.ids) for row in sample.mapInArrow(serialize, "ids binary").collect() if row.ids]
     try:

@@ -175,6 +175,16 @@ def test_token_store_gives_back_every_document(spark, texts, tmp_path):
     assert [row.doc_id for row in one] == [5] and one[0].ids[-1] == 2 and os.path.isdir(f"{tmp_path}/store/dictionary")
 
 
+def test_ends_of_long_texts_shape_the_dictionary(spark):
+    pytest.importorskip("tokenizers")
+    model = token_store.default_model_path()
+    ending = " ".join(f"closing{number}" for number in range(30))
+    texts = [" ".join([*words(1500), ending]) for _ in range(200)]
+    ids = token_store.TextEncoder(model).encode([" " + ending])[0]
+    dictionary = token_store.train_dictionary(documents(spark, texts), model)
+    assert any(ids[at : at + 16] in dictionary for at in range(0, len(ids) - 16, 4))
+
+
 def test_empty_tables(spark):
     empty = documents(spark, ["a"]).where("doc_id < 0")
     items = spark.createDataFrame([], "item_id bigint, text string")
