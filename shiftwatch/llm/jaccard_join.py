@@ -10,12 +10,9 @@ bands. With far fewer bands than differing shingles linked sets still agree in s
 number is the least at which a link at the very threshold is missed with a chance under 1e-9.
 Sets of up to 64 shingles are joined on their smallest hashes instead, which misses none.
 
-No group of equal bands is expanded into pairs. Documents with equal sets are put together first.
-Then each document is compared with a few small members of its groups, linked documents are
-merged, and groups with documents still apart are split again by their rarest shingles: of sets that
-link, each has a shared one among the rarer quarter of its own, or just behind it. So documents that
-only have a passage in common don't meet, however many they are. Of the pairs left, the distance of
-a 256-bit sketch rules out most, and all links found are verified on the shingles.
+No group of equal bands is expanded into pairs. Documents with equal sets are put together first,
+and ``linking`` then finds among documents with a common band the links that tie them together, each
+verified on all shingles.
 
 Nulls and odd input: texts without a word have no shingles and link with nothing; shorter ones than
 5 words are one shingle. Rows without doc_id are left out of the join. Rows that repeat a doc_id
@@ -29,19 +26,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwatch.llm.components import connected_components
+from shiftwatch.llm.linking import link_documents, name_classes, name_components, set_digests
 from shiftwatch.llm.storage import materialise
-from shiftwatch.llm.words import mix, shingles, slices, text_bytes
+from shiftwatch.llm.words import mix, shingles, slices
 
 SHINGLE = 5
+PERCENT = 75
 SMALL_SET = 64
 MISS_CHANCE = 1e-9
-#: Members of its groups that a document is compared with first. The rest follows where needed.
-FIRST_CENTRES = 8
-_SKETCH = ["s0", "s1", "s2", "s3"]
 
 
 @lru_cache(64)
@@ -90,78 +85,17 @@ def join_keys(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return np.split(keys[order], np.cumsum(np.bincount(rows, minlength=len(sizes)))[:-1]) if len(sizes) else []
 
 
-def _parity_sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """256 parity bits of each set, as four numbers."""
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    bits = np.bincount(row * 256 + (mix(hashes) >> np.uint64(56)).astype(np.int64), minlength=256 * (len(first) - 1)) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64).reshape(-1, 4)
-
-
-_SETS = "doc_id bigint, n_shingles bigint, low bigint, high bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint, keys array<bigint>"
+_SETS = "doc_id bigint, n_shingles bigint, low bigint, high bigint, keys array<bigint>"
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         hashes, first = shingles(batch.column("text"), SHINGLE)
-        sizes = np.diff(first)
-        # Two sums over the set identify it.
-        sums = [np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(salt)), dtype=np.uint64)) for salt in (1, 2)]
-        digests = [pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64)) for total in sums]
-        sketches = [pa.array(np.ascontiguousarray(part)) for part in _parity_sketches(hashes, first).T]
         keys = join_keys(hashes, first)
         ends = np.append(0, np.cumsum([len(own) for own in keys])).astype(np.int32)
         keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))
-        yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), *digests, *sketches, keys], [column.split()[0] for column in _SETS.split(", ")])
-
-
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        hashes, first = shingles(batch.column("text"), SHINGLE)
-        sets = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield pa.record_batch([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-
-def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "shingles"):
-        data, ends = text_bytes(batch.column("shingles"))
-        row = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(ends) // 8))
-        yield pa.record_batch([batch.column("doc_id").take(row), batch.column("component_id").take(row), pa.array(np.frombuffer(data.tobytes(), np.int64))], ["doc_id", "component_id", "shingle"])
-
-
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-            left, right = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
-            both = np.sort(np.concatenate([left, right]), kind="stable")
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            keep.append(4 * shared >= 3 * (len(left) + len(right) - shared))
-        chosen = batch.filter(pa.array(keep, pa.bool_()))
-        yield pa.record_batch([chosen.column("a"), chosen.column("b")], ["a", "b"])
-
-
-def _may_link(left: str, right: str) -> Column:
-    """Whether sizes and sketches allow a link."""
-    distance = sum((F.bit_count(F.col(f"{left}.{part}").bitwiseXOR(F.col(f"{right}.{part}"))) for part in _SKETCH), F.lit(0))
-    return 7 * distance <= F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
-
-
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    left, right = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_linked, "a bigint, b bigint")
-
-
-def _rare_shingles(sets: DataFrame) -> DataFrame:
-    """``shingle``, ``doc_id`` and ``component_id``: the shingles under which documents of different components must meet.
-
-    ``sets`` has doc_id, component_id and shingles. A set shares three quarters of its shingles with any
-    it links to, so the rarest shared one has at least that many of its own, itself included, from it on.
-    """
-    single = sets.mapInArrow(_single_shingles, "doc_id bigint, component_id bigint, shingle bigint").repartition("shingle")
-    common = single.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y").select("shingle", "documents")
-    sizes = sets.groupBy("doc_id").agg(F.min(F.length("shingles") / 8).alias("size"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("documents"), "shingle"))
-    return single.join(common, "shingle").withColumn("place", place).join(sizes, "doc_id").where("4 * place >= 3 * size").select("shingle", "doc_id", "component_id")
+        columns = [batch.column("doc_id"), pa.array(np.diff(first), pa.int64()), *map(pa.array, set_digests(hashes, first)), keys]
+        yield pa.record_batch(columns, [column.split()[0] for column in _SETS.split(", ")])
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -171,41 +105,12 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     described = materialise(rows.mapInArrow(_describe, _SETS), "sets")
-
-    # Equal sets are one class, named by its smallest document.
-    classes = described.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("class_id"))
-    members = described.select("doc_id", "n_shingles", "low", "high").join(classes, ["n_shingles", "low", "high"], "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
-    first = classes.select(F.col("class_id").alias("doc_id")).distinct()
-    keyed = described.select("doc_id", "keys").join(first, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key")).repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").select("key", "centre")
-    groups = materialise(keyed.join(shared, "key").select("key", "doc_id", "centre"), "bands")
-
-    sketches = described.select("doc_id", "n_shingles", *_SKETCH)
-    near = groups.select("doc_id").distinct()
-    sets = materialise(rows.join(near, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id bigint, shingles binary"), "shingles")
-
-    tries = groups.where("doc_id != centre").groupBy("doc_id", "centre").agg(F.count("*").alias("bands"))
-    tries = tries.join(sketches.alias("l"), "doc_id").join(sketches.withColumnRenamed("doc_id", "centre").alias("r"), "centre").where(_may_link("l", "r"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("bands"), "centre"))
-    tries = tries.select(F.col("doc_id").alias("a"), F.col("centre").alias("b"), place.alias("place")).where(F.col("place") <= FIRST_CENTRES).select("a", "b")
-    links = materialise(_verify(tries, sets), "links")
-    merged = connected_components(links)
-
-    # Documents of one group that are still apart: compare those that share a rare shingle.
-    placed = groups.select("key", "doc_id").join(merged, "doc_id", "left").select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
-    apart = placed.groupBy("key").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y").select("key")
-    unsettled = materialise(placed.join(apart, "key", "left_semi").select("doc_id", "component_id").distinct(), "apart")
-    rare = materialise(_rare_shingles(sets.join(unsettled, "doc_id")).join(sketches, "doc_id"), "rare")
-    left, right = rare.alias("l"), rare.alias("r")
-    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.doc_id") > F.col("r.doc_id")) & (F.col("l.component_id") != F.col("r.component_id")) & _may_link("l", "r"))
-    rest = rest.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct().join(tries, ["a", "b"], "left_anti")
-    links = links.unionByName(materialise(_verify(rest, sets), "links"))
-    merged = connected_components(links).withColumnRenamed("doc_id", "class_id")
-    return (
-        members.join(merged, "class_id", "left")
-        .groupBy("doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component_id", "class_id")).alias("component_id"))
-    )
+    members = name_classes(described)
+    first = members.where("n_shingles > 0 AND doc_id = class_id").select("doc_id").distinct()
+    keyed = described.join(first, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key")).repartition("key")
+    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("key")
+    links = link_documents(keyed.join(shared, "key", "left_semi"), rows, SHINGLE, PERCENT)
+    return name_components(members, links)
 
 
 def group_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

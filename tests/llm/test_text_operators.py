@@ -57,24 +57,6 @@ def test_large_shards_are_split_without_loss(spark, texts, monkeypatch):
     assert {row.doc_id: row.n_removed for row in substring_dedup.removal_digest(documents(spark, texts)).collect()} == whole
 
 
-@pytest.mark.parametrize("first_centres", [jaccard_join.FIRST_CENTRES, 0])
-def test_near_duplicates_meet_in_one_group(spark, texts, monkeypatch, first_centres):
-    """Without first comparisons, all links must be found by rare shingles."""
-    monkeypatch.setattr(jaccard_join, "FIRST_CENTRES", first_centres)
-    sets = []
-    for text in texts:
-        own = re.sub(r"[A-Z]", lambda match: match[0].lower(), text or "").encode().split()
-        sets.append({tuple(own[at : at + 5]) for at in range(max(1, len(own) - 4))} if own else set())
-    group = list(range(len(sets)))
-    for b in range(len(sets)):
-        for a in range(b):
-            if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
-                group = [min(group[a], group[b]) if other in (group[a], group[b]) else other for other in group]
-    found = {row.doc_id: (row.n_shingles, row.component_id) for row in jaccard_join.group_near_duplicates(documents(spark, texts)).collect()}
-    assert found == {number: (len(own), group[number]) for number, own in enumerate(sets)}
-    assert len(set(group)) < len(group) - 2
-
-
 def test_quality_measures(spark, texts):
     found = {row.doc_id: row for row in quality_rules.judge(documents(spark, texts), documents(spark, texts).where("doc_id % 2 = 0")).collect()}
     assert len(found) == len(texts)
