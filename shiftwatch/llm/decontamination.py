@@ -73,7 +73,10 @@ def _in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id``, ``containment`` of every item that a document holds, and ``n_shingles`` of the item."""
+    """``doc_id``, ``item_id``, ``containment`` of every item that a document holds, ``n_shingles`` of the item and ``doc_hash`` of the text.
+
+    Different texts under one doc_id are searched each on its own; ``doc_hash`` (xxhash64) tells them apart.
+    """
     spark = documents.sparkSession
     wanted = _item_shingles(items).checkpoint()
     short = items.select(word_count(F.col("text")).alias("length")).where(F.col("length").between(1, SHINGLE - 1)).distinct().collect()
@@ -89,15 +92,17 @@ def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
             hit = _in_map(every, hashes)
             hashes, row = hashes[hit], row[hit]
             searched = np.isin(row, row[_in_map(sketches, hashes)])
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(row[searched])), pa.array(hashes[searched].view(np.int64))], ["doc_id", "hash"])
+            owners = [batch.column(name).take(pa.array(row[searched])) for name in ("doc_id", "doc_hash")]
+            yield pa.record_batch([*owners, pa.array(hashes[searched].view(np.int64))], ["doc_id", "doc_hash", "hash"])
 
-    found = documents.select("doc_id", "text").mapInArrow(search, "doc_id bigint, hash bigint").distinct()
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("doc_hash"))
+    found = texts.mapInArrow(search, "doc_id bigint, doc_hash bigint, hash bigint").distinct()
     return (
         found.join(wanted, "hash")
-        .groupBy("doc_id", "item_id", "text_hash")
+        .groupBy("doc_id", "doc_hash", "item_id", "text_hash")
         .agg(F.count("*").alias("shared"), F.max("in_sketch").alias("met_sketch"), F.first("n_shingles").alias("n_shingles"))
         .where(F.col("met_sketch") & (F.col("shared") >= CONTAINMENT * F.col("n_shingles")))
-        .select("doc_id", "item_id", (F.col("shared") / F.col("n_shingles")).alias("containment"), "n_shingles")
+        .select("doc_id", "item_id", (F.col("shared") / F.col("n_shingles")).alias("containment"), "n_shingles", "doc_hash")
     )
 
 

@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftwatch.llm.storage import materialise
 from shiftwatch.session import bounded_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -125,7 +126,11 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def judge(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Measures, ``log_ratio``, ``base_failed`` and ``kept`` of every row of ``documents`` (doc_id, text)."""
+    """Measures, ``base_failed``, ``kept``, ``log_ratio`` and ``text_hash`` of every row of ``documents`` (doc_id, text).
+
+    The verdicts are written out once. A filter on them would otherwise be pushed into their
+    computation, and the lists of windows be put together anew for each of their elements.
+    """
     rows = documents.select("doc_id", "text")
     weights = bucket_weights(rows, trusted).scalar()
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -133,7 +138,8 @@ def judge(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     ratio = F.aggregate("_buckets", F.lit(0.0), lambda total, bucket: total + F.get("_weights", bucket)) / F.greatest(F.size("_buckets"), F.lit(1))
     judged = measure(rows).withColumn("_weights", weights).withColumn("_buckets", ngram_buckets(F.col("text"))).withColumn("log_ratio", ratio)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return judged.select("doc_id", *measures, failed.alias("base_failed"), (~failed & (F.col("log_ratio") >= MIN_LOG_RATIO)).alias("kept"), "log_ratio")
+    verdict = (~failed & (F.col("log_ratio") >= MIN_LOG_RATIO)).alias("kept")
+    return materialise(judged.select("doc_id", *measures, failed.alias("base_failed"), verdict, "log_ratio", F.xxhash64("text").alias("text_hash")), "verdicts")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

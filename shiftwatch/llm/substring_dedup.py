@@ -14,8 +14,8 @@ and a shard with very many different passages is split further by whole windows.
 stays small enough for one task at any corpus size.
 
 Nulls and odd input: a null or blank text has no words. Rows without doc_id keep all their words
-and are no reference. Rows that repeat a doc_id are one document to each other, so they don't
-remove each other's words. An empty table gives an empty result. Other columns are kept by
+and are no reference. Rows that repeat a doc_id don't remove each other's words, and
+each of them loses only what its own text repeats. An empty table gives an empty result. Other columns are kept by
 ``remove_repeated_passages``.
 """
 
@@ -38,6 +38,8 @@ ANCHOR = 12
 #: Different passages of a shard beyond which it is split by whole windows.
 SHARD_PASSAGES = 1_000
 
+_PASSAGES = ["shard", "passage", "doc_id", "text_hash", "first_window", "n_windows"]
+
 
 class SuffixAutomaton:
     """All word runs of the texts added so far."""
@@ -126,8 +128,9 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = words.first[row] + first
         data = words.data.tobytes()
         texts = [b" ".join(data[a:b].split()) for a, b in zip(words.starts[begin].tolist(), words.ends[begin + windows + WINDOW - 2].tolist(), strict=True)]
-        columns = [pa.array(keys), pa.array(texts, pa.binary()), batch.column("doc_id").take(pa.array(row)), pa.array(first, pa.int64()), pa.array(windows, pa.int64())]
-        yield pa.record_batch(columns, ["shard", "passage", "doc_id", "first_window", "n_windows"])
+        owners = [batch.column(name).take(pa.array(row)) for name in ("doc_id", "text_hash")]
+        columns = [pa.array(keys), pa.array(texts, pa.binary()), *owners, pa.array(first, pa.int64()), pa.array(windows, pa.int64())]
+        yield pa.record_batch(columns, _PASSAGES)
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +140,9 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words = row["passage"].split()
             keys = run_hashes(split_words(pa.array([row["passage"]], pa.binary())).hashes, WINDOW).view(np.int64)
             texts = [b" ".join(words[at : at + WINDOW]) for at in range(len(keys))]
-            columns = [pa.array(keys), pa.array(texts, pa.binary()), pa.array([row["doc_id"]] * len(keys), pa.int64()), pa.array(row["first_window"] + np.arange(len(keys))), pa.array([1] * len(keys), pa.int64())]
-            yield pa.record_batch(columns, ["shard", "passage", "doc_id", "first_window", "n_windows"])
+            owners = [pa.array([row[name]] * len(keys), pa.int64()) for name in ("doc_id", "text_hash")]
+            columns = [pa.array(keys), pa.array(texts, pa.binary()), *owners, pa.array(row["first_window"] + np.arange(len(keys))), pa.array([1] * len(keys), pa.int64())]
+            yield pa.record_batch(columns, _PASSAGES)
 
 
 def _known_windows(passages: list[tuple[int, bytes]]) -> Iterator[list[int]]:
@@ -175,12 +179,12 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def find_repeated_windows(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``windows``: the numbers of the words at which a repeated window starts, for documents with any."""
-    rows = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+    """``doc_id``, ``text_hash`` and ``windows``: the numbers of the words at which a repeated window starts, for texts with any."""
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where("doc_id IS NOT NULL")
     anchors = rows.mapInArrow(_anchors, "shard bigint, doc_id bigint").repartition("shard")
     shared = anchors.groupBy("shard").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("shard")
     wanted = anchors.join(shared, "shard").groupBy("doc_id").agg(F.collect_set("shard").alias("shards"))  # as many as the text is long
-    schema = "shard bigint, passage binary, doc_id bigint, first_window bigint, n_windows bigint"
+    schema = "shard bigint, passage binary, doc_id bigint, text_hash bigint, first_window bigint, n_windows bigint"
     passages = materialise(rows.join(wanted, "doc_id").mapInArrow(_passages, schema).withColumn("passage_hash", F.xxhash64("passage")), "passages")
 
     large = bounded_broadcast(passages.select("shard", "passage_hash").distinct().groupBy("shard").count().where(F.col("count") > SHARD_PASSAGES).select("shard"))
@@ -197,11 +201,11 @@ def find_repeated_windows(documents: DataFrame) -> DataFrame:
     # A later document with the very same passage has the first one before it, so it matches in full.
     every = F.sequence(F.lit(0), F.col("n_windows") - 1)
     return (
-        passages.select("shard", "passage_hash", "doc_id", "first_window", "n_windows")
+        passages.select("shard", "passage_hash", "doc_id", "text_hash", "first_window", "n_windows")
         .join(known, ["shard", "passage_hash"])
         .withColumn("known", F.when(F.col("doc_id") > F.col("first_doc_id"), every).otherwise(F.col("known")))
         .where(F.size("known") > 0)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(F.flatten(F.collect_list(F.transform("known", lambda at: at + F.col("first_window")))).alias("windows"))
     )
 
@@ -219,7 +223,8 @@ def _kept(text: str | None, windows: list[int] | None) -> tuple[list[bytes], int
 
 
 def _with_windows(documents: DataFrame) -> DataFrame:
-    return documents.join(find_repeated_windows(documents).withColumnRenamed("windows", "_windows"), "doc_id", "left")
+    found = find_repeated_windows(documents).select("doc_id", F.col("text_hash").alias("_text_hash"), F.col("windows").alias("_windows"))
+    return documents.withColumn("_text_hash", F.xxhash64("text")).join(found, ["doc_id", "_text_hash"], "left")
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
