@@ -114,7 +114,9 @@ def name_classes(described: DataFrame) -> DataFrame:
     ``described`` has doc_id, n_shingles and the digests low and high.
     """
     rows = described.select("doc_id", "n_shingles", "low", "high")
-    classes = rows.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("class_id"))
+    classes = rows.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("documents"))
+    # Written out, so that Spark may split a class of very many copies in the join.
+    classes = materialise(classes.where("documents > 1").drop("documents"), "classes")
     return rows.join(classes, ["n_shingles", "low", "high"], "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
