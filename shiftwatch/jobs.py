@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from shiftwatch.functions.policy import DEFAULT_POLICY
 from shiftwatch.operators import overtime, roster, spans
-from shiftwatch.plans import analytics, approx, forecast, hierarchy, intervals, night, publish, quality, reports
-from shiftwatch.session import fresh_output_dir
+from shiftwatch.plans import analytics, approx, corrections, forecast, hierarchy, intervals, night, publish, quality, reports, shifts
+from shiftwatch.session import fresh_output_dir, shared_dir
+from shiftwatch.sources.storage import read_stored
 from shiftwatch.sources.tables import load_tables, table_path
+from shiftwatch.streaming import alerts
 from shiftwatch.streaming import reports as streaming
 
 
@@ -296,6 +298,16 @@ def worker_day_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.worker_day_timeline(intervals.eligible_task_records(load_tables(spark, tables_dir)))
 
 
+def rebuilt_worker_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real shifts per login from task times alone, with the rest before each."""
+    return shifts.rebuilt_worker_shifts(load_tables(spark, tables_dir))
+
+
+def overtime_changed_after_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worker-days whose overtime flag changed after their month closed."""
+    return corrections.overtime_changed_after_close(load_tables(spark, tables_dir))
+
+
 def idle_gaps_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uncovered time and longest gap between first start and last stop per worker-day."""
     return intervals.idle_gaps_by_day(roster.eligible_tasks(load_tables(spark, tables_dir)))
@@ -364,6 +376,29 @@ def publish_equipment_view(
     return _publish(spark, reports.report_equipment_status(load_tables(spark, tables_dir)), namespace, name)
 
 
+def publish_all_reports(
+    spark: SparkSession,
+    tables_dir: str,
+    namespace: str = publish.OVERTIME_NAMESPACE,
+    name: str = publish.OVERTIME_VIEW,
+    location: str | None = None,
+) -> DataFrame:
+    """Publish all five reports from one state of the data; returns control totals per report, plant and team.
+
+    The shared view shows the latest revision. Releases are kept under ``location``.
+    """
+    tables = load_tables(spark, tables_dir)
+    made = {
+        "report_daily_strict": reports.report_daily_strict(tables),
+        "report_daily_end_grace": reports.report_daily_end_grace(tables),
+        "report_daily_classified": reports.report_daily_classified(tables),
+        "report_machine_classified": reports.report_machine_classified(tables),
+        "report_equipment_status": reports.report_equipment_status(tables),
+    }
+    location = location or f"{shared_dir(spark)}/shiftwatch/releases/{namespace}"
+    return publish.publish_reports(made, namespace, name, "report_equipment_status", location)
+
+
 def load_task_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the task log with its declared schema and store it typed."""
     return publish.load_task_log(spark, table_path(tables_dir, "assignments"), fresh_output_dir(spark, "task_log"))
@@ -416,6 +451,13 @@ def stream_daily_classified(spark: SparkSession, tables_dir: str, store: str | N
     return streaming.read_store(spark, output, streaming.text_schema(streaming.DAILY_CLASSIFIED_COLUMNS))
 
 
+def stream_overtime_alerts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the task log into alerts, one per worker-day and side of the shift; returns all alerts."""
+    tasks, output, checkpoint = _task_stream(spark, tables_dir, "stream_overtime_alerts", store)
+    alerts.stream_overtime_alerts(tasks, load_tables(spark, tables_dir), output, checkpoint)
+    return read_stored(spark, output, alerts.STORED_ALERTS).select(*alerts.ALERT_KEY, "alerted_at")
+
+
 def stream_task_counts_by_hour(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stream the task log into running counts per plant and start hour; returns the table."""
     tasks, output, checkpoint = _task_stream(spark, tables_dir, "stream_task_counts_by_hour", store)

@@ -104,12 +104,13 @@ def eligible_tasks(
     tables: TaskTables,
     with_leader_name: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Task rows joined to the eligible roster, one row per matching combination.
 
     Columns: the task columns but ``supervisor`` and ``loadtime``, then
     leader, subgroup, workTeamName, firstname, lastname, colaborador (and the
-    leader's names with ``with_leader_name``).
+    leader's names with ``with_leader_name``). ``extra`` names further columns of the tasks to keep.
     """
     roster = worker_roster(tables, with_leader_name).drop("addressid", "usergroup", "workteam")
     tasks = supervisor_code_filter(tables.assignments).select(
@@ -121,6 +122,7 @@ def eligible_tasks(
         "starttime",
         "stoptime",
         "actualseconds",
+        *extra,
     )
     return tasks.join(bounded_broadcast(roster, broadcast_rows), "userid").select(
         "taskid",
@@ -131,5 +133,6 @@ def eligible_tasks(
         "starttime",
         "stoptime",
         "actualseconds",
+        *extra,
         *[c for c in roster.columns if c != "userid"],
     )

@@ -84,25 +84,28 @@ def _not_null(df: DataFrame, columns) -> DataFrame:
     return df.where(cond)
 
 
-def eligible_extremes(tables: TaskTables, grain) -> DataFrame:
+def eligible_extremes(tables: TaskTables, grain, parts: dict[str, Column] | None = None) -> DataFrame:
     """Eligible rows that hold all that the spans of ``grain`` need, at most one per key and site.
 
     Earliest start and latest stop are taken before the roster join, in a hash aggregation, so
     neither the join nor the ranking of the last task sees single task records. An open stop makes
-    the whole row open, as it counts as the latest.
+    the whole row open, as it counts as the latest. ``parts`` are further columns, by name, that keep
+    task records apart.
     """
-    kept = [*grain, "siteid"]
-    tasks = _not_null(supervisor_code_filter(tables.assignments), grain)
+    parts = parts or {}
+    kept = [*grain, "siteid", *parts]
+    tasks = _not_null(supervisor_code_filter(tables.assignments), grain).withColumns(parts)
     extremes = tasks.groupBy(*kept).agg(
-        F.min("supervisor").alias("supervisor"),
         F.min("starttime").alias("starttime"),
         F.max("stoptime").alias("latest"),
         F.max(F.col("stoptime").isNull()).alias("is_open"),
     )
     stop = F.when(~F.col("is_open"), F.col("latest")).alias("stoptime")
-    given = {*kept, "supervisor", "starttime"}
-    rest = [F.lit(None).cast(field.dataType).alias(field.name) for field in tables.assignments.schema if field.name not in {*given, "stoptime"}]
-    return eligible_tasks(tables.with_assignments(extremes.select(*given, stop, *rest)))
+    # Any code but the excluded one will do; its minimum would force a sort, as it is text.
+    supervisor = F.lit("").alias("supervisor")
+    given = {*kept, "starttime"}
+    rest = [F.lit(None).cast(field.dataType).alias(field.name) for field in tables.assignments.schema if field.name not in {*given, "stoptime", "supervisor"}]
+    return eligible_tasks(tables.with_assignments(extremes.select(*given, stop, supervisor, *rest)), extra=tuple(parts))
 
 
 def spans(eligible: DataFrame, grain=DAY_GRAIN) -> DataFrame:

@@ -116,7 +116,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def run_stream(writer, checkpoint: str, available_now: bool = True):
     """Start a stream whose state is kept on disk, leaving the session's own setting as it was."""
     spark = SparkSession.active()
     before = spark.conf.get(_STATE_STORE)
@@ -141,7 +141,7 @@ def stream_equipment_status(tasks: DataFrame, roster: TaskTables, output: str, c
         rows = equipment_rows_from_partials(batch)
         upsert_partitions(rows, output, list(MACHINE_GRAIN), "reportdate")
 
-    return _run(parts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return run_stream(parts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
 def stream_daily_classified(tasks: DataFrame, roster: TaskTables, output: str, checkpoint: str, available_now: bool = True):
@@ -152,7 +152,7 @@ def stream_daily_classified(tasks: DataFrame, roster: TaskTables, output: str, c
         rows = daily_rows_from_partials(batch)
         upsert_partitions(rows, output, ["userid", "report_day"], "report_day", keep=F.col("FezHE") == YES)
 
-    return _run(parts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return run_stream(parts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
 def stream_task_counts_by_hour(tasks: DataFrame, output: str, checkpoint: str, available_now: bool = True):
@@ -167,7 +167,7 @@ def stream_task_counts_by_hour(tasks: DataFrame, output: str, checkpoint: str, a
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(batch, output, ["siteid", "hour"], "day")
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
 def _wall_clock(ts: F.Column) -> F.Column:
@@ -206,7 +206,7 @@ def stream_usage_with_watermark(
         )
     )
     writer = usage.writeStream.outputMode("append").format("parquet").option("path", output)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def text_schema(columns) -> str:
@@ -257,6 +257,7 @@ __all__ = [
     "read_store",
     "read_task_stream",
     "refresh_equipment_status",
+    "run_stream",
     "stream_daily_classified",
     "stream_equipment_status",
     "stream_task_counts_by_hour",
