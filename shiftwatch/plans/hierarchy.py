@@ -9,6 +9,8 @@ recomputes one round, not the whole walk.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,27 +82,53 @@ def leader_chain(users: DataFrame) -> DataFrame:
     return result
 
 
-def ancestor_closure(users: DataFrame) -> DataFrame:
-    """(login, ancestor, steps) for every ancestor reached by following supervisors.
+def _upward_edges(users: DataFrame) -> DataFrame:
+    edges = _supervisor_pairs(users).where(F.col("supervisor").isNotNull())
+    return edges.select(F.col("userid").alias("e_from"), F.col("supervisor").alias("e_to")).checkpoint()
+
 
-    ``steps`` is the largest number of steps from the login up to the ancestor. No walk meets a
-    login twice, so the rounds follow the longest chain even where supervisors form a cycle.
-    Ancestors missing from the roster but named as a supervisor are included.
+def ancestor_pairs(edges: DataFrame) -> DataFrame:
+    """(login, ancestor) for everyone above a login; a login in a cycle is its own ancestor too.
+
+    Each round goes one step up from the pairs that the last one found for the first time, so the work
+    follows the number of pairs, however many ways lead from one login to another. Ancestors missing
+    from the roster but named as a supervisor are included.
     """
-    edges = _supervisor_pairs(users).where(F.col("supervisor").isNotNull()).select(F.col("userid").alias("e_from"), F.col("supervisor").alias("e_to")).checkpoint()
     upward = bounded_broadcast(edges)
-    walks = edges.where("e_from != e_to").select(F.col("e_from").alias("login"), F.col("e_to").alias("ancestor"), F.array("e_from", "e_to").alias("met")).checkpoint()
-    found = walks
+    found = new = edges.select(F.col("e_from").alias("login"), F.col("e_to").alias("ancestor"))
+    while not new.isEmpty():
+        onward = new.join(upward, F.col("ancestor") == F.col("e_from")).select("login", F.col("e_to").alias("ancestor")).distinct()
+        new = onward.join(found, ["login", "ancestor"], "left_anti").checkpoint()
+        found = found.unionByName(new)
+    return found
+
+
+def deepest_reports(edges: DataFrame, looped: DataFrame) -> DataFrame:
+    """(ancestor, steps): the largest number of steps from a login up to each ancestor, meeting no login twice.
+
+    ``looped`` lists the logins (userid) that lie in a cycle. Only these can be met twice, so only they are
+    remembered on the way, and ways that differ in others are followed as one.
+    """
+    marked = edges.join(looped.select(F.col("userid").alias("e_to"), F.lit(True).alias("to_loop")), "e_to", "left")
+    marked = marked.join(looped.select(F.col("userid").alias("e_from"), F.lit(True).alias("from_loop")), "e_from", "left").checkpoint()
+    upward, no_one = bounded_broadcast(marked), F.array().cast("array<string>")
+    kept = lambda mark, login: F.when(F.col(mark), F.array(login)).otherwise(no_one)
+    walks = marked.where("e_from != e_to").select(F.col("e_from").alias("login"), F.col("e_to").alias("ancestor"), F.array_sort(F.concat(kept("from_loop", "e_from"), kept("to_loop", "e_to"))).alias("met")).checkpoint()
+    steps, rounds = 1, []
     while not walks.isEmpty():
+        rounds.append(walks.select("ancestor").distinct().withColumn("steps", F.lit(steps)))
         onward = walks.join(upward, F.col("ancestor") == F.col("e_from")).where(~F.array_contains("met", F.col("e_to")))
-        walks = onward.select("login", F.col("e_to").alias("ancestor"), F.concat("met", F.array("e_to")).alias("met")).checkpoint()
-        found = found.unionByName(walks)
-    return found.groupBy("login", "ancestor").agg((F.max(F.size("met")) - 1).alias("steps"))
+        walks = onward.select("login", F.col("e_to").alias("ancestor"), F.array_sort(F.concat("met", kept("to_loop", "e_to"))).alias("met")).distinct().checkpoint()
+        steps += 1
+    every = reduce(DataFrame.unionByName, rounds) if rounds else walks.select("ancestor", F.lit(0).alias("steps"))
+    return every.groupBy("ancestor").agg(F.max("steps").alias("steps"))
 
 
 def team_size_rollup(users: DataFrame) -> DataFrame:
     """Direct and all-level reports, and the deepest report, per roster leader."""
-    closure = ancestor_closure(users)
+    edges = _upward_edges(users)
+    pairs = ancestor_pairs(edges).checkpoint()
+    looped = pairs.where("login = ancestor").select(F.col("login").alias("userid"))
     roster = users.select(F.col("userid").alias("r_login")).distinct()
     direct = (
         _supervisor_pairs(users)
@@ -108,9 +136,8 @@ def team_size_rollup(users: DataFrame) -> DataFrame:
         .groupBy(F.col("supervisor").alias("userid"))
         .agg(F.countDistinct("userid").alias("direct_reports"))
     )
-    below = closure.groupBy(F.col("ancestor").alias("userid")).agg(
-        F.countDistinct("login").alias("all_reports"), F.max("steps").cast("int").alias("max_depth_below")
-    )
+    below = pairs.where("login != ancestor").groupBy(F.col("ancestor").alias("userid")).agg(F.count("*").alias("all_reports"))
+    deepest = deepest_reports(edges, looped).select(F.col("ancestor").alias("userid"), F.col("steps").alias("max_depth_below"))
     leads = (
         _supervisor_pairs(users)
         .where(F.col("supervisor").isNotNull())
@@ -121,6 +148,7 @@ def team_size_rollup(users: DataFrame) -> DataFrame:
     return (
         leads.join(direct, "userid", "left")
         .join(below, "userid", "left")
+        .join(deepest, "userid", "left")
         .select(
             "userid",
             F.coalesce("direct_reports", F.lit(0)).cast("bigint").alias("direct_reports"),
@@ -132,7 +160,7 @@ def team_size_rollup(users: DataFrame) -> DataFrame:
 
 def overtime_by_manager_tree(flags_daily: DataFrame, users: DataFrame) -> DataFrame:
     """Both-grace flagged worker-days counted once for every ancestor of the worker."""
-    closure = ancestor_closure(users).select("login", "ancestor")
+    closure = ancestor_pairs(_upward_edges(users)).where("login != ancestor")
     flagged = flags_daily.where(F.col("both_grace") == YES).select("userid", "reportdate")
     return (
         flagged.join(closure, F.col("userid") == F.col("login"))

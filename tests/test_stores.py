@@ -98,3 +98,11 @@ def test_machine_flags_show_their_span(spark, tmp_path):
     add_file(spark, str(tmp_path), FILES[1])
     names = ["userid", "reportdate", "machineid", "first_team", "workTeamName", "first_start", "last_stop", "both_grace", "side"]
     assert jobs.overtime_flags_machine(spark, str(tmp_path)).columns == names
+
+
+def test_many_ways_up_cost_no_more_than_their_pairs(spark):
+    """30 levels with two logins each, who all report to both above them: 2**29 ways lead to the top."""
+    rows = [(f"{side}{level:02d}", f"{above}{level - 1:02d}") for level in range(1, 30) for side in "ab" for above in "ab"]
+    users = frame(spark, "users", [(login, leader, "a", "G", "T") for login, leader in rows])
+    found = {row.userid: (row.direct_reports, row.all_reports, row.max_depth_below) for row in hierarchy.team_size_rollup(users).collect()}
+    assert found == {f"{side}{level:02d}": (2, 2 * (29 - level), 29 - level) for level in range(1, 29) for side in "ab"}
