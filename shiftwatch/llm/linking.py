@@ -75,10 +75,12 @@ def link_documents(meetings: DataFrame, texts: DataFrame, shingle: int, percent:
     groups = ranked.join(centres, "key").select("centre", "doc_id", "rank").distinct()
     members = materialise(groups.join(texts.select("doc_id", F.length("text").alias("characters")), "doc_id"), "groups")
     blocks = members.groupBy("centre").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("characters") / BLOCK_CHARACTERS)).cast("int").alias("blocks"))
+    # Few groups need more than one block. As a small table of its own they can be broadcast, and no group is gathered for the join.
+    blocks = materialise(blocks.where("blocks > 1"), "blocks")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     units = F.transform(others, lambda other: F.xxhash64("centre", F.least(other, "block"), F.greatest(other, "block")))
-    dealt = members.join(blocks, "centre").withColumn("block", block).select("doc_id", "rank", F.explode(units).alias("unit"))
+    dealt = members.join(blocks, "centre", "left").fillna(1, "blocks").withColumn("block", block).select("doc_id", "rank", F.explode(units).alias("unit"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, ids, sets = None, [], []
