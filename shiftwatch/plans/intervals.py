@@ -1,10 +1,10 @@
 """Interval analyses of tasks: coverage, idle gaps, overlaps and hourly load.
 
-Tasks are half-open intervals ``[starttime, stoptime)``. Per-worker-day
-sweeps are split by clock hour: each sweep runs in a window partitioned by
-(worker, day, hour), and what crosses an hour boundary is carried by a small
-per-hour summary. A shared login that holds a large share of the log is thus
-spread over as many tasks as it has busy hours, instead of one.
+Tasks are half-open intervals ``[starttime, stoptime)``. Sweeps over a
+worker-day first add up its starts and ends per instant, before anything is
+sorted. Prefix sums then run within slices of a minute, and only one summary
+row per slice meets its neighbours. A shared login that holds a large share of
+the log is thus spread over as many partitions as it has busy minutes.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwatch.functions.columns import epoch_micros, hour_floor, hours_met
+from shiftwatch.functions.columns import epoch_micros, hours_met
 from shiftwatch.operators.roster import TASK_COLUMNS, supervisor_code_filter, worker_roster
 from shiftwatch.operators.spans import DAY_GRAIN, last_task_key
 from shiftwatch.session import bounded_broadcast
 from shiftwatch.sources.tables import TaskTables
 
 MICROS = 1_000_000.0
+#: Length of the stretches of time that are swept on their own, in microseconds.
+SLICE_MICROS = 60_000_000
+SLICE_KEY = [*DAY_GRAIN, "slice"]
 
 
 def _count_if(cond) -> F.Column:
@@ -102,72 +105,93 @@ def multi_site_worker_days(eligible: DataFrame) -> DataFrame:
     )
 
 
+def instants(intervals: DataFrame, start: str, stop: str) -> DataFrame:
+    """How many intervals start and end at each instant ``t`` of a worker-day, with the slice that holds it.
+
+    Intervals without length cover nothing and are left out.
+    """
+    ends = F.array(
+        F.struct(epoch_micros(start).alias("t"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(epoch_micros(stop).alias("t"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+    )
+    # A NULL array explodes into no rows. With a filter instead, the plan below would differ from that of
+    # other uses of the same intervals, and Spark would read the task log once for each.
+    return (
+        intervals.select(*DAY_GRAIN, F.explode(F.when(F.col(start) < F.col(stop), ends)).alias("event"))
+        .select(*DAY_GRAIN, "event.*")
+        .groupBy(*DAY_GRAIN, F.floor(F.col("t") / SLICE_MICROS).alias("slice"), "t")
+        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    )
+
+
+def _so_far(count: F.Column) -> F.Column:
+    """Sum of a count over the instants of a slice up to the present one."""
+    return F.sum(count).over(Window.partitionBy(*SLICE_KEY).orderBy("t").rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _carried(column: str) -> F.Column:
+    """Sum of a column over all earlier slices of the worker-day."""
+    earlier = Window.partitionBy(*DAY_GRAIN).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+
+def uncovered_time(events: DataFrame) -> DataFrame:
+    """First and last covered instant of each worker-day, and between them the uncovered time and its longest stretch.
+
+    Time after an instant is uncovered when as many intervals have ended as
+    started. How many run when a slice begins is not known within it, but
+    never fewer than none run. So only the stretches where the slice's own
+    count is lowest can be uncovered, and they are, if what is carried into
+    the slice brings that count to zero.
+    """
+    counted = events.select(
+        *SLICE_KEY,
+        "t",
+        (F.col("starts") - F.col("ends")).alias("change"),
+        _so_far(F.col("starts") - F.col("ends")).alias("running"),
+        (F.lead("t").over(Window.partitionBy(*SLICE_KEY).orderBy("t")) - F.col("t")).alias("until_next"),
+    ).withColumn("lowest", F.min("running").over(Window.partitionBy(*SLICE_KEY)))
+    at_lowest = F.when(F.col("running") == F.col("lowest"), F.col("until_next"))
+    slices = counted.groupBy(*SLICE_KEY).agg(
+        F.min("t").alias("first_t"),
+        F.max("t").alias("last_t"),
+        F.sum("change").alias("change"),
+        F.min("lowest").alias("lowest"),
+        F.sum(at_lowest).alias("lowest_us"),
+        F.max(at_lowest).alias("lowest_longest"),
+    )
+    carried = slices.withColumn("carried", _carried("change")).withColumn(
+        "to_next_slice", F.lead("first_t").over(Window.partitionBy(*DAY_GRAIN).orderBy("slice")) - F.col("last_t")
+    )
+    idle_within = F.col("carried") + F.col("lowest") == 0
+    idle_after = F.when(F.col("carried") + F.col("change") == 0, F.col("to_next_slice"))
+    return carried.groupBy(*DAY_GRAIN).agg(
+        F.min("first_t").alias("covered_from"),
+        F.max("last_t").alias("covered_to"),
+        F.sum(F.coalesce(F.when(idle_within, F.col("lowest_us")), F.lit(0)) + F.coalesce(idle_after, F.lit(0))).alias("gaps_us"),
+        F.max(F.greatest(F.when(idle_within, F.col("lowest_longest")), idle_after)).alias("longest_us"),
+    )
+
+
 def idle_gaps_by_day(eligible: DataFrame) -> DataFrame:
     """Span, covered time, idle time and longest uncovered stretch per worker-day."""
-    rows = eligible.where(
+    intervals = eligible.where(
         F.col("reportdate").isNotNull()
         & F.col("starttime").isNotNull()
         & F.col("stoptime").isNotNull()
         & (F.col("starttime") <= F.col("stoptime"))
-    ).select(*DAY_GRAIN, "starttime", "stoptime")
-    intervals = rows.distinct()
+    ).select(*DAY_GRAIN, "starttime", "stoptime").distinct()
     span = intervals.groupBy(*DAY_GRAIN).agg(
-        F.min("starttime").alias("span_start"),
-        F.max("stoptime").alias("span_end"),
+        epoch_micros(F.min("starttime")).alias("span_from"),
+        epoch_micros(F.max("stoptime")).alias("span_to"),
         F.count(F.lit(1)).alias("intervals"),
     )
-    # Positive-length intervals cut at clock hours; each piece is [ps, pe).
-    # Zero-length intervals explode a NULL array into no pieces; testing that
-    # inside the explode rather than in a filter keeps this branch identical
-    # to the span branch below the distinct, so its shuffle is reused and the
-    # task log is read once.
-    hours = F.when(F.col("starttime") < F.col("stoptime"), hours_met("starttime", "stoptime"))
-    pieces = (
-        intervals.select(*DAY_GRAIN, "starttime", "stoptime", F.explode(hours).alias("hour"))
-        .select(
-            *DAY_GRAIN,
-            "hour",
-            epoch_micros(F.greatest(F.col("starttime"), F.col("hour"))).alias("ps"),
-            epoch_micros(F.least(F.col("stoptime"), F.timestamp_add("HOUR", F.lit(1), F.col("hour")))).alias("pe"),
-        )
-    )
-    earlier = (
-        Window.partitionBy(*DAY_GRAIN, "hour").orderBy("ps", "pe").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    reach = F.max("pe").over(earlier)
-    swept = pieces.select(
-        *DAY_GRAIN,
-        "hour",
-        "ps",
-        "pe",
-        F.when(reach.isNull(), F.col("pe") - F.col("ps"))
-        .otherwise(F.greatest(F.lit(0), F.col("pe") - F.greatest(F.col("ps"), reach)))
-        .alias("covered"),
-        (F.col("ps") - reach).alias("gap_before"),
-    )
-    per_hour = swept.groupBy(*DAY_GRAIN, "hour").agg(
-        F.min("ps").alias("first_ps"),
-        F.max("pe").alias("last_pe"),
-        F.sum("covered").alias("covered"),
-        F.max("gap_before").alias("inner_gap"),
-    )
-    across = per_hour.withColumn(
-        "cross_gap",
-        F.col("first_ps") - F.lag("last_pe").over(Window.partitionBy(*DAY_GRAIN).orderBy("hour")),
-    )
-    per_day = across.groupBy(*DAY_GRAIN).agg(
-        F.sum("covered").alias("covered_us"),
-        F.max(F.greatest("inner_gap", "cross_gap")).alias("inner_us"),
-        F.min("first_ps").alias("island_start"),
-        F.max("last_pe").alias("island_end"),
-    )
-    joined = span.join(per_day, list(DAY_GRAIN), "left")
-    span_us = F.timestamp_diff("MICROSECOND", F.col("span_start"), F.col("span_end"))
-    lead = F.col("island_start") - epoch_micros("span_start")
-    trail = epoch_micros("span_end") - F.col("island_end")
-    covered = F.coalesce(F.col("covered_us"), F.lit(0))
-    longest = F.when(F.col("island_start").isNull(), span_us).otherwise(
-        F.greatest(F.lit(0), lead, trail, F.coalesce(F.col("inner_us"), F.lit(0)))
+    joined = span.join(uncovered_time(instants(intervals, "starttime", "stoptime")), list(DAY_GRAIN), "left")
+    span_us = F.col("span_to") - F.col("span_from")
+    covered = F.coalesce(F.col("covered_to") - F.col("covered_from") - F.col("gaps_us"), F.lit(0))
+    # Intervals without length can lie before the first covered instant or after the last.
+    longest = F.when(F.col("covered_from").isNull(), span_us).otherwise(
+        F.greatest(F.col("covered_from") - F.col("span_from"), F.col("span_to") - F.col("covered_to"), F.col("longest_us"))
     )
     return joined.select(
         *DAY_GRAIN,
@@ -183,11 +207,10 @@ def overlapping_tasks_by_day(tables: TaskTables) -> DataFrame:
     """Overlapping task pairs and peak concurrency per login and report date.
 
     Counting all pairs without listing them: with n intervals, the
-    non-overlapping ordered pairs are those where one ends at or before the
-    other starts, so ``pairs = n(n-1)/2 - sum_j #{ends <= start_j}``, and the
-    concurrency at a start is ``#{starts <= t} - #{ends <= t}``. Both counts
-    come from one sweep over start and end events, split by clock hour with
-    per-hour carries.
+    non-overlapping pairs are those where one ends at or before the other
+    starts, so ``pairs = n(n-1)/2 - sum_j #{ends <= start_j}``, and the
+    concurrency at a start is ``#{starts <= t} - #{ends <= t}``. Within a slice
+    both are known up to what is carried into it, which is added per slice.
     """
     rows = tables.assignments.where(
         F.col("userid").isNotNull()
@@ -197,53 +220,27 @@ def overlapping_tasks_by_day(tables: TaskTables) -> DataFrame:
         & (F.col("starttime") < F.col("stoptime"))
     )
     tasks = rows.groupBy(*DAY_GRAIN, "taskid").agg(F.min("starttime").alias("s"), F.max("stoptime").alias("e"))
-    # Both events of a task come from one row, so every branch below shares
-    # the same task-level aggregation (and Spark reuses its shuffle).
-    both = F.array(
-        F.struct(F.col("s").alias("t"), F.lit(1).alias("is_start")),
-        F.struct(F.col("e").alias("t"), F.lit(0).alias("is_start")),
-    )
-    events = (
-        tasks.select(*DAY_GRAIN, F.explode(both).alias("ev"))
-        .select(*DAY_GRAIN, "ev.t", "ev.is_start")
-        .withColumn("hour", hour_floor("t"))
-    )
-    per_hour = events.groupBy(*DAY_GRAIN, "hour").agg(
-        F.sum("is_start").alias("h_starts"), F.sum(1 - F.col("is_start")).alias("h_ends")
-    )
-    before = Window.partitionBy(*DAY_GRAIN).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carries = per_hour.select(
-        *DAY_GRAIN,
-        "hour",
-        F.coalesce(F.sum("h_starts").over(before), F.lit(0)).alias("carry_s"),
-        F.coalesce(F.sum("h_ends").over(before), F.lit(0)).alias("carry_e"),
+    counted = instants(tasks, "s", "e").select(
+        *SLICE_KEY,
+        "starts",
+        "ends",
+        _so_far(F.col("starts")).alias("started"),
+        _so_far(F.col("ends")).alias("ended"),
     )
-    # RANGE frame: events at the same instant are all counted (ends before starts do not matter).
-    upto = Window.partitionBy(*DAY_GRAIN, "hour").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
-    running = events.select(
-        *DAY_GRAIN,
-        "hour",
-        "is_start",
-        F.sum("is_start").over(upto).alias("run_s"),
-        F.sum(1 - F.col("is_start")).over(upto).alias("run_e"),
-    ).where(F.col("is_start") == 1)
-    at_starts = running.join(carries, [*DAY_GRAIN, "hour"]).select(
-        *DAY_GRAIN,
-        (F.col("carry_s") + F.col("run_s")).alias("starts_upto"),
-        (F.col("carry_e") + F.col("run_e")).alias("ends_upto"),
+    slices = counted.groupBy(*SLICE_KEY).agg(
+        F.sum("starts").alias("starts"),
+        F.sum("ends").alias("ends"),
+        F.sum(F.col("starts") * F.col("ended")).alias("ended_before_starts"),
+        F.max(F.when(F.col("starts") > 0, F.col("started") - F.col("ended"))).alias("peak"),
     )
-    per_day = at_starts.groupBy(*DAY_GRAIN).agg(
-        F.count(F.lit(1)).alias("tasks"),
-        F.sum("ends_upto").alias("ends_before_starts"),
-        F.max(F.col("starts_upto") - F.col("ends_upto")).alias("max_concurrent"),
+    carried = slices.withColumn("started", _carried("starts")).withColumn("ended", _carried("ends"))
+    per_day = carried.groupBy(*DAY_GRAIN).agg(
+        F.sum("starts").alias("tasks"),
+        F.sum(F.col("ended_before_starts") + F.col("starts") * F.col("ended")).alias("apart"),
+        F.max(F.col("peak") + F.col("started") - F.col("ended")).cast("int").alias("max_concurrent"),
     )
-    n = F.col("tasks")
-    pairs = (n * (n - 1) / 2).cast("bigint") - F.col("ends_before_starts")
     return per_day.select(
-        *DAY_GRAIN,
-        F.col("tasks").cast("bigint"),
-        pairs.cast("bigint").alias("overlapping_pairs"),
-        F.col("max_concurrent").cast("int"),
+        *DAY_GRAIN, "tasks", F.expr("tasks * (tasks - 1) div 2 - apart").alias("overlapping_pairs"), "max_concurrent"
     ).where(F.col("overlapping_pairs") > 0)
 
 
