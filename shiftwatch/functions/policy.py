@@ -96,6 +96,23 @@ class FlagRule:
             expr = F.when(hit, YES) if expr is None else expr.when(hit, YES)
         return expr.otherwise(NO)
 
+    def overtime_seconds(
+        self, first_start: str | Column, last_stop: str | Column, team: str | Column, shifts: dict[str, Shift]
+    ) -> Column:
+        """Seconds from the first start to the shift start plus those from the shift end to the last stop.
+
+        Times of day are compared, as in the flag, and a side counts only when its test holds. Grace
+        decides that alone and is not taken off.
+        """
+        start, stop, team = col(first_start), col(last_stop), col(team)
+        expr = None
+        for name, rule in self.teams.items():
+            before = F.when(rule.early(start), shifts[name].start_minute * 60 - whole_seconds_of_day(start))
+            after = F.when(rule.late(stop), whole_seconds_of_day(stop) - shifts[name].end_minute * 60)
+            value = F.coalesce(before, F.lit(0)) + F.coalesce(after, F.lit(0))
+            expr = F.when(team == name, value) if expr is None else expr.when(team == name, value)
+        return expr.otherwise(0)
+
 
 # First revision: no grace. The night team only counts a start between 20:00
 # and 22:00, and a stop after 06:00 only up to 08:00.
@@ -196,6 +213,16 @@ DEFAULT_SHIFTS = {
     "TC": Shift(22 * 60, 6 * 60),
 }
 
+
+def nearest_shift(start: str | Column, shifts: dict[str, Shift]) -> Column:
+    """Name of the shift whose start is nearest to a time of day around the clock; halfway, the one to come."""
+    day, candidates = 86400, []
+    for name, shift in shifts.items():
+        since = F.pmod(whole_seconds_of_day(start) - shift.start_minute * 60 + day // 2, F.lit(day)) - day // 2
+        candidates.append(F.struct(F.abs(since).alias("distance"), since.alias("since"), F.lit(name).alias("name")))
+    return F.array_min(F.array(*candidates))["name"]
+
+
 DEFAULT_POLICY = ShiftPolicy(DEFAULT_SHIFTS, grace_before=30, grace_after=30)
 
 REPORT_SIDE_LABELS = (SIDE_BOTH, SIDE_START, SIDE_END, SIDE_NONE)

@@ -196,6 +196,16 @@ def overtime_minutes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overtime.overtime_minutes(spans.worker_day_span(spans.eligible_extremes(tables, spans.DAY_GRAIN)))
 
 
+def overtime_duration_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes of overtime under each of the three rules, summed per team and month."""
+    return analytics.overtime_duration_by_team_month(_flags_daily(spark, tables_dir))
+
+
+def team_fit_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shift that each worker's start times fit, beside the roster team, per month."""
+    return analytics.team_fit_by_month(_flags_daily(spark, tables_dir))
+
+
 def report_with_policy(spark: SparkSession, tables_dir: str, policy=DEFAULT_POLICY) -> DataFrame:
     """Day-grain early/late/overtime/side under a shift policy (default 30/30 grace)."""
     tables = load_tables(spark, tables_dir)

@@ -25,11 +25,13 @@ from shiftwatch.functions.columns import (
 )
 from shiftwatch.functions.policy import (
     DEFAULT_SHIFTS,
+    FLAG_RULES,
     SIDE_BOTH,
     SIDE_END,
     SIDE_NONE,
     SIDE_START,
     YES,
+    nearest_shift,
 )
 from shiftwatch.session import bounded_broadcast
 
@@ -237,3 +239,32 @@ def tc_end_dated_days(flags_daily: DataFrame) -> DataFrame:
 def strict_not_grace_days(leader_spans_flagged: DataFrame) -> DataFrame:
     """Worker-days flagged by the strict rule but forgiven by the end grace."""
     return leader_spans_flagged.where((F.col("strict") == YES) & (F.col("end_grace") != YES))
+
+
+def overtime_duration_by_team_month(flags_daily: DataFrame, shifts=DEFAULT_SHIFTS) -> DataFrame:
+    """Minutes of overtime under each flag rule, per first-task team and month."""
+    minutes = [
+        (F.sum(rule.overtime_seconds("first_start", "last_stop", "first_team", shifts)) / 60.0).alias(f"{name}_minutes")
+        for name, rule in FLAG_RULES.items()
+    ]
+    return flags_daily.groupBy("first_team", month_start("reportdate").alias("month")).agg(*minutes)
+
+
+def team_fit_by_month(flags_daily: DataFrame, shifts=DEFAULT_SHIFTS) -> DataFrame:
+    """Per worker, roster team and month: the days that fit each shift by their first start, and the best fit.
+
+    Among shifts with equally many days the roster team's own comes first, then the order of ``shifts``.
+    """
+    fit = nearest_shift("first_start", shifts)
+    days = {name: f"{name.lower()}_days" for name in shifts}
+    counts = (
+        flags_daily.where(F.col("first_start").isNotNull() & F.col("first_team").isin(list(shifts)))
+        .groupBy("userid", "first_team", month_start("reportdate").alias("month"))
+        .agg(*[_count_if(fit == name).alias(column) for name, column in days.items()])
+    )
+    most = F.greatest(*days.values())
+    own = F.coalesce(*[F.when(F.col("first_team") == name, F.col(column)) for name, column in days.items()])
+    best = F.when(own == most, F.col("first_team")).otherwise(
+        F.coalesce(*[F.when(F.col(column) == most, name) for name, column in days.items()])
+    )
+    return counts.withColumn("fitting_team", best).withColumn("fits", F.col("fitting_team") == F.col("first_team"))

@@ -189,3 +189,47 @@ REPORT_EQUIPMENT_STATUS_AS_OF_SQL = REPORT_EQUIPMENT_STATUS_SQL.replace(
     "FROM (SELECT * FROM assignments WHERE loadtime <= "
     "(SELECT max(loadtime) - INTERVAL 14 DAY FROM assignments)) t",
 )
+
+# Minutes of the day: shift start and end, the limits of the start test, the limits of the end test.
+_OVERTIME_LIMITS = """(VALUES
+  ('strict', 'TA', 360, 840, 0, 360, 840, 1440), ('strict', 'TB', 840, 1320, 0, 840, 1320, 1440),
+  ('strict', 'TC', 1320, 360, 1200, 1320, 360, 480),
+  ('end_grace', 'TA', 360, 840, 0, 360, 870, 1440), ('end_grace', 'TB', 840, 1320, 0, 840, 1350, 1440),
+  ('end_grace', 'TC', 1320, 360, 1200, 1320, 390, 480),
+  ('both_grace', 'TA', 360, 840, 0, 330, 870, 1440), ('both_grace', 'TB', 840, 1320, 0, 810, 1350, 1440),
+  ('both_grace', 'TC', 1320, 360, 0, 1290, 1440, 1440))
+  AS limits(rule, team, shift_start, shift_end, start_from, start_before, stop_after, stop_until)"""
+
+OVERTIME_DURATION_DAILY_SQL = f"""
+WITH d AS (
+  SELECT first_team, date_trunc('month', reportdate)::DATE AS month,
+         epoch_us(first_start) % 86400000000 AS b, epoch_us(last_stop) % 86400000000 AS e
+  FROM ({OVERTIME_FLAGS_DAILY_SQL})),
+m AS (
+  SELECT d.first_team, d.month, rule,
+         CASE WHEN b >= start_from * 60e6 AND b < start_before * 60e6
+              THEN shift_start * 60 - b // 1000000 ELSE 0 END
+         + CASE WHEN e // 1000000 > stop_after * 60 AND e <= stop_until * 60e6
+                THEN e // 1000000 - shift_end * 60 ELSE 0 END AS seconds
+  FROM d LEFT JOIN {_OVERTIME_LIMITS} ON first_team = team)
+SELECT first_team, month,
+       coalesce(sum(seconds) FILTER (WHERE rule = 'strict'), 0) / 60.0 AS strict_minutes,
+       coalesce(sum(seconds) FILTER (WHERE rule = 'end_grace'), 0) / 60.0 AS end_grace_minutes,
+       coalesce(sum(seconds) FILTER (WHERE rule = 'both_grace'), 0) / 60.0 AS both_grace_minutes
+FROM m GROUP BY 1, 2
+"""
+
+TEAM_FIT_BY_MONTH_SQL = f"""
+WITH d AS (
+  SELECT userid, first_team, date_trunc('month', reportdate)::DATE AS month,
+         ['TC', 'TA', 'TB', 'TC'][1 + CAST((hour(first_start) + 6) // 8 AS INTEGER)] AS fit
+  FROM ({OVERTIME_FLAGS_DAILY_SQL}) WHERE first_start IS NOT NULL AND first_team IN ('TA', 'TB', 'TC')),
+n AS (SELECT userid, first_team, month, fit, count(*) AS days FROM d GROUP BY ALL),
+best AS (
+  SELECT userid, first_team, month, fit FROM n
+  QUALIFY row_number() OVER (PARTITION BY userid, first_team, month ORDER BY days DESC, fit <> first_team, fit) = 1)
+SELECT userid, first_team, month,
+       count(*) FILTER (WHERE d.fit = 'TA') AS ta_days, count(*) FILTER (WHERE d.fit = 'TB') AS tb_days,
+       count(*) FILTER (WHERE d.fit = 'TC') AS tc_days, best.fit AS fitting_team, best.fit = first_team AS fits
+FROM d JOIN best USING (userid, first_team, month) GROUP BY userid, first_team, month, best.fit
+"""

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shiftwatch.functions.policy import BOTH_GRACE, END_GRACE, STRICT, side_label
+from shiftwatch.functions.policy import BOTH_GRACE, DEFAULT_SHIFTS, END_GRACE, STRICT, nearest_shift, side_label
 from tests.helpers import d, ts
 
 S, N = "Sim", "Não"
@@ -76,3 +76,22 @@ def test_flagship_label_for_no_overtime(spark):
     )
     label = df.select(side_label("first_start", "last_stop", "reportdate", "workTeamName", flagship=True)).first()[0]
     assert label == "Não Fez HE"
+
+
+def test_overtime_counts_from_the_shift_not_from_the_grace(spark):
+    """Made-up spans; the flag and the seconds must agree on whether there was overtime at all."""
+    rows = [(case, team, ts(start), ts(stop), *flags[:3]) for case, team, start, stop, *flags in CASES]
+    spans = spark.createDataFrame(rows, "case string, team string, start timestamp_ntz, stop timestamp_ntz, strict string, end_grace string, both_grace string")
+    rules = {rule.name: rule for rule in (STRICT, END_GRACE, BOTH_GRACE)}
+    seconds = [rule.overtime_seconds("start", "stop", "team", DEFAULT_SHIFTS).alias(f"{name}_seconds") for name, rule in rules.items()]
+    found = {row["case"]: row for row in spans.select("*", *seconds).collect()}
+    assert all((row[f"{name}_seconds"] > 0) == (row[name] == S) for row in found.values() for name in rules)
+    assert found["a9"].both_grace_seconds == 2 * 3600  # an hour on either side
+    assert found["c9"].both_grace_seconds == 21 * 3600  # times of day: 01:00 lies 21 hours before 22:00
+    assert found["c5"].strict_seconds == 2 * 3600
+
+
+def test_nearest_shift(spark):
+    cases = {"01:59:59": "TC", "02:00:00": "TA", "09:59:59": "TA", "10:00:00": "TB", "17:59:59": "TB", "18:00:00": "TC", "23:59:59": "TC", "00:00:00": "TC"}
+    times = spark.createDataFrame([(time, ts(f"2025-03-03 {time}")) for time in cases], "time string, start timestamp_ntz")
+    assert {row.time: row.shift for row in times.select("time", nearest_shift("start", DEFAULT_SHIFTS).alias("shift")).collect()} == cases
