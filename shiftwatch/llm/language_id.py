@@ -27,6 +27,8 @@ from shiftwatch.llm.pu_learning import fold
 from shiftwatch.llm.words import mix, slices, text_bytes
 
 NGRAM = 5
+#: Blanks put before and after each text, so that a text of few letters has n-grams too.
+MARGIN = 2
 SLOTS = 1 << 20
 #: Labelled texts that the filters are learned from, at most about this many for each language.
 SAMPLE_DOCUMENTS = 1_500
@@ -43,8 +45,10 @@ _LETTERS[[*range(65, 91), *range(97, 123)]] = True
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every run of NGRAM bytes within each text as a number, and where the runs of each text begin."""
+    """Every run of NGRAM bytes within each text and its margins as a number, and where the runs of each text begin."""
     data, offsets = text_bytes(texts)
+    data = np.insert(data, np.repeat(offsets, 2 * MARGIN)[MARGIN:-MARGIN], 32)
+    offsets = offsets + 2 * MARGIN * np.arange(len(offsets))
     folded = _FOLD_CASE[data]
     count = max(0, len(data) - NGRAM + 1)
     codes = np.zeros(count, np.uint64)

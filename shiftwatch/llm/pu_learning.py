@@ -64,6 +64,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """The estimated risk on negatives, and how the risk above changes with the score of each row.
+
+    Where the estimate lies below 0, the slopes are those of its negative, so that a step raises it.
+    """
+    p, u = _sigmoid(positive), _sigmoid(unlabelled)
+    negative_risk = -np.log(1 - u + 1e-12).mean() + prior * np.log(1 - p + 1e-12).mean()
+    # By the scores, loss(f) has the slope p - 1 and loss(-f) the slope p.
+    if negative_risk >= 0:
+        by_positive, by_unlabelled = prior * (p - 1) - prior * p, u
+    else:
+        by_positive, by_unlabelled = prior * p, -u
+    return negative_risk, by_positive / len(p), by_unlabelled / len(u)
+
+
 def fit(positive: Rows, unlabelled: Rows, prior: float, size: int, steps: int = 150, rate: float = 0.05, penalty: float = 0.3) -> Model:
     """Minimise the risk above with logistic loss and Adam steps over all given rows.
 
@@ -73,17 +88,9 @@ def fit(positive: Rows, unlabelled: Rows, prior: float, size: int, steps: int =
     positive, unlabelled = (Rows(rows.first, rows.index, rows.value * common[rows.index]) for rows in (positive, unlabelled))
     weights, bias = np.zeros(size), float(np.log(prior / (1 - prior)))
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
-    n_positive, n_unlabelled = len(positive.first) - 1, len(unlabelled.first) - 1
-    penalty /= n_positive  # the fewer examples, the less they are trusted
+    penalty /= len(positive.first) - 1  # the fewer examples, the less they are trusted
     for step in range(1, steps + 1):
-        p, u = _sigmoid(positive.dot(weights) + bias), _sigmoid(unlabelled.dot(weights) + bias)
-        negative_risk = -np.log(1 - u + 1e-12).mean() + prior * np.log(1 - p + 1e-12).mean()
-        # Gradients by the scores: loss(f) gives p - 1, loss(-f) gives p.
-        if negative_risk >= 0:
-            by_positive, by_unlabelled = prior * (p - 1) - prior * p, u
-        else:
-            by_positive, by_unlabelled = prior * p, -u
-        by_positive, by_unlabelled = by_positive / n_positive, by_unlabelled / n_unlabelled
+        _, by_positive, by_unlabelled = risk_slopes(positive.dot(weights) + bias, unlabelled.dot(weights) + bias, prior)
         slope = np.append(positive.spread(by_positive, size) + unlabelled.spread(by_unlabelled, size) + penalty * weights, by_positive.sum() + by_unlabelled.sum())
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
@@ -111,7 +118,8 @@ def _collect_features(texts: DataFrame, featurize: Featurizer, most: int) -> Row
             columns = [[part[a:b].astype(kind).tobytes() for a, b in cut] for part, kind in ((rows.index, np.int32), (rows.value, np.float32))]
             yield pa.record_batch([pa.array(column, pa.binary()) for column in columns], ["index", "value"])
 
-    found = texts.select("text").limit(most).mapInArrow(run, "index binary, value binary").collect()
+    # The limit comes last: before the features it would bring all texts into one task.
+    found = texts.select("text").mapInArrow(run, "index binary, value binary").limit(most).collect()
     first = np.cumsum([0, *(len(row["index"]) // 4 for row in found)])
     return Rows(first, np.frombuffer(b"".join(row["index"] for row in found), np.int32), np.frombuffer(b"".join(row["value"] for row in found), np.float32))
 

@@ -136,14 +136,14 @@ def train_dictionary(documents: DataFrame, model_path: str) -> bytes:
     rows = documents.count()
     spread = 1 << 30
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(spread)) < int(min(1.0, DICTIONARY_DOCUMENTS / max(rows, 1)) * spread)
-    sample = documents.where(chosen).select("text").limit(2 * DICTIONARY_DOCUMENTS)
+    sample = documents.where(chosen).select("text")
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_path)
         for batch in slices(batches):
             yield pa.record_batch([pa.array(map(_sample, encoder.encode(batch.column("text").fill_null("").to_pylist())), pa.binary())], ["ids"])
 
-    samples = [bytes(row.ids) for row in sample.mapInArrow(serialize, "ids binary").collect() if row.ids]
+    samples = [bytes(row.ids) for row in sample.mapInArrow(serialize, "ids binary").limit(2 * DICTIONARY_DOCUMENTS).collect() if row.ids]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
