@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftwatch.llm.words import slices
+from shiftwatch.llm.words import slices, text_bytes
 from shiftwatch.session import fresh_output_dir
 
 MODEL_FILE = "byte_bpe_50k.json"
@@ -49,8 +49,19 @@ LEVEL = 3
 #: Text parts whose ids are kept in memory.
 CACHE_PARTS = 250_000
 
-_OTHER_BLANK = re.compile(r"[^\S \n]")
-_PAIRS = ("  ", " \n", "\n ", "\n\n")
+# Letters of every Unicode version; parts with others are left to the model's own splitting.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԓא-תء-يぁ-ゖァ-ヺ一-龥가-힣"
+_PLAIN = re.compile(f"[ -~{_LETTERS}]+")
+#: The pieces into which byte-level models split plain text before they merge; a line end is in none.
+_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^ \\n0-9{_LETTERS}]+| +(?![^ \\n])| +")
+_UNPRINTED = [*range(33), *range(127, 161), 173]
+#: How such models write the bytes that have no printable character of their own.
+_BYTE_NAMES = {byte: 256 + place for place, byte in enumerate(_UNPRINTED)}
+_LINE_END = chr(_BYTE_NAMES[10])
+#: Bytes that start no white space, in UTF-8.
+_NO_BLANK = np.ones(256, bool)
+_NO_BLANK[[*range(33), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
+_IS_LETTER, _IS_SIGN = (np.array([byte < 128 and chr(byte).isalpha() == letter for byte in range(256)]) for letter in (True, False))
 _BLOCKS = "shard int, block int, first_doc_id bigint, doc_ids array<bigint>, frame_ends array<bigint>, token_counts array<bigint>, n_tokens bigint, dictionary_sha256 string, payload binary"
 
 
@@ -61,53 +72,85 @@ def default_model_path() -> str:
 class TextEncoder:
     """Encodes texts with a byte-level BPE model of ``tokenizers``, each distinct part of them once.
 
-    In such a model a single blank or line end between other characters always starts a piece, so
-    texts may be cut there. The serialized ids of the parts are kept.
+    In such a model the last blank or line end before other characters always starts a piece, and so
+    does a sign after a letter, so texts may be cut there. The serialized ids of the parts are kept. Splitting a part into pieces
+    takes the model longer than merging them, so plain parts are handed to it as pieces.
     """
 
     def __init__(self, model_path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_file(model_path)
-        self.model.encode_special_tokens = True  # their names in a text are ordinary text
-        self.line_end = self.ids("\n")
-        self.known: dict[str, bytes] = {"\n": self.line_end.tobytes()}
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.model, self.merger = Tokenizer.from_file(model_path), Tokenizer.from_file(model_path)
+        self.merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(_LINE_END)
+        for model in (self.model, self.merger):
+            model.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self.model.get_vocab(with_added_tokens=False)
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> np.ndarray:
-        # The fast call leaves out the offsets, which take most of the time.
-        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, parts: set[str]) -> None:
+    def _learn(self, parts: list[str]) -> None:
         if len(self.known) > CACHE_PARTS:
-            self.known, self.older = {"\n": self.line_end.tobytes()}, self.known
+            self.known, self.older = {}, self.known
         new = []
-        for part in parts.difference(self.known):
-            if part in self.older:
-                self.known[part] = self.older[part]
-            else:
-                new.append(part)
-        # One call for all: parts hold no line end, so its id separates them.
-        ids = self.ids("\n".join(new))
-        ends = [*np.flatnonzero(ids == self.line_end[0]).tolist(), len(ids)]
+        for part in parts:
+            if part not in self.known:
+                if part in self.older:
+                    self.known[part] = self.older[part]
+                else:
+                    new.append(part)
+        plain = list(filter(_PLAIN.fullmatch, new))
+        pieces = "\n".join(_PIECES.findall("\n".join(plain)))
+        ids = _ids(self.merger, pieces.encode().decode("latin-1").translate(_BYTE_NAMES))
+        # The bytes that the tokens stand for tell where the ids of each part end.
+        ends = 4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(part.encode()) for part in plain])) + 4
         data, begin = ids.tobytes(), 0
-        for part, end in zip(new, ends, strict=bool(new)):
-            self.known[part] = data[4 * begin : 4 * end]
-            begin = end + 1
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The serialized ids of each text."""
-        cut = [_parts(text) for text in texts]
-        self._learn(set().union(*cut))
-        ids_of = self.known.__getitem__
-        return [b"".join(map(ids_of, parts)) if parts else self.ids(text).tobytes() for text, parts in zip(texts, cut, strict=True)]
-
-
-def _parts(text: str) -> list[str]:
-    """A text cut before each blank and around each line end; nothing if it has any other or neighbouring white space."""
-    if not text or text[0] in " \n" or text[-1] in " \n" or "\0" in text or any(pair in text for pair in _PAIRS) or _OTHER_BLANK.search(text):
-        return []
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        for part, end in zip(plain, ends.tolist(), strict=True):
+            self.known[part] = data[begin:end]
+            begin = end
+        for part in new:
+            if part not in self.known:
+                self.known[part] = _ids(self.model, part).tobytes()
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """The serialized ids of each text; a null is an empty text."""
+        data, cuts, first = _cut(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        found = list(map(self.known.__getitem__, distinct))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        numbers = parts.indices.to_numpy()
+        counts = sizes[numbers]
+        ends = np.cumsum(counts)
+        places = np.repeat((np.cumsum(sizes) - sizes)[numbers] - (ends - counts), counts) + np.arange(counts.sum())
+        ids = np.frombuffer(b"".join(found), "<u4")[places]
+        borders = np.concatenate([[0], ends])[first].tolist()
+        return [ids[begin:end].tobytes() for begin, end in zip(borders, borders[1:])]
+
+
+def _ids(model, text: str) -> np.ndarray:
+    # The fast call leaves out the offsets, which take most of the time.
+    return np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
+def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where their parts begin, and the number of the first part of each text.
+
+    A text is cut before each blank and around each line end that other characters follow, and
+    between an ASCII letter and any other ASCII character.
+    """
+    data, offsets = text_bytes(texts)
+    follows = _NO_BLANK[data[1:]]
+    follows[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+    line_end = follows & (data[:-1] == 10)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-2] = line_end | (follows & (data[:-1] == 32))
+    cuts[1:-1] |= line_end | (_IS_LETTER[data[:-1]] & _IS_SIGN[data[1:]])
+    cuts[offsets] = True
+    places = np.flatnonzero(cuts)
+    return data, places, np.searchsorted(places, offsets)
 
 
 @lru_cache(2)
@@ -141,7 +184,7 @@ def train_dictionary(documents: DataFrame, model_path: str) -> bytes:
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_path)
         for batch in slices(batches):
-            yield pa.record_batch([pa.array(map(_sample, encoder.encode(batch.column("text").fill_null("").to_pylist())), pa.binary())], ["ids"])
+            yield pa.record_batch([pa.array(map(_sample, encoder.encode(batch.column("text"))), pa.binary())], ["ids"])
 
     samples = [bytes(row.ids) for row in sample.mapInArrow(serialize, "ids binary").limit(2 * DICTIONARY_DOCUMENTS).collect() if row.ids]
     try:
@@ -172,7 +215,7 @@ def write_store(documents: DataFrame, folder: str, model_path: str | None = None
 
         size = 0
         for batch in slices(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").fill_null("").to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 ids += end
                 frames.append(compressor.compress(ids))
                 doc_ids.append(doc_id)
@@ -204,7 +247,8 @@ def read_blocks(spark: SparkSession, folder: str) -> tuple[DataFrame, bytes]:
     within = F.coalesce(F.sum("n_tokens").over(Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = blocks.select("shard", "block", within.alias("within")).join(shards.select("shard", before.alias("before")), "shard").select("shard", "block", (F.col("within") + F.col("before")).alias("start"))
     dictionary = bytes(spark.read.parquet(f"{folder}/dictionary").first()["data"])
-    return blocks.join(starts, ["shard", "block"]), dictionary
+    # A few numbers for each block, so the blocks themselves stay where they are.
+    return blocks.join(F.broadcast(starts), ["shard", "block"]), dictionary
 
 
 def _frames(row: dict, decompressor: zstandard.ZstdDecompressor) -> Iterator[tuple[int, int, bytes]]:

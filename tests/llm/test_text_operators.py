@@ -157,6 +157,20 @@ def test_token_store_gives_back_every_document(spark, texts, tmp_path):
     assert [row.doc_id for row in one] == [5] and one[0].ids[-1] == 2 and os.path.isdir(f"{tmp_path}/store/dictionary")
 
 
+def test_texts_are_encoded_by_their_distinct_parts():
+    tokenizers = pytest.importorskip("tokenizers")
+    model = tokenizers.Tokenizer.from_file(token_store.default_model_path())
+    model.encode_special_tokens = True
+    encoder = token_store.TextEncoder(token_store.default_model_path())
+    signs = [*"'''srtvelmd aAé  \n\n\t.!?12²　中я😀_-", "'ll", "'re", "<|endoftext|>"]
+    odd = ["".join(RANDOM.choices(signs, k=RANDOM.randint(0, 30))) for _ in range(3000)]
+    for text, ids in zip(odd, encoder.encode(odd), strict=True):
+        assert ids == b"".join(token.to_bytes(4, "little") for token in model.encode(text, add_special_tokens=False).ids)
+    # Neighbouring white space and empty lines do not make a text a single part.
+    encoder.encode(["First  paragraph\n\nsecond one, longer"])
+    assert {" paragraph", "second", " one", ",", " longer"} <= set(encoder.known)
+
+
 def test_ends_of_long_texts_shape_the_dictionary(spark):
     pytest.importorskip("tokenizers")
     model = token_store.default_model_path()
