@@ -8,10 +8,11 @@ them under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwatch.functions.policy import DEFAULT_POLICY
+from shiftwatch.functions.policy import DEFAULT_POLICY, YES
 from shiftwatch.operators import overtime, roster, spans
 from shiftwatch.plans import analytics, approx, corrections, forecast, hierarchy, intervals, night, publish, quality, reports, shifts
 from shiftwatch.session import fresh_output_dir, shared_dir
@@ -398,15 +399,20 @@ def publish_all_reports(
     The shared view shows the latest revision. Releases are kept under ``location``.
     """
     tables = load_tables(spark, tables_dir)
+    # Both leader reports show rows of the same spans, which are computed once.
+    leader_spans = reports.daily_leader_spans(tables).where((F.col("strict") == YES) | (F.col("end_grace") == YES)).persist(StorageLevel.DISK_ONLY)
     made = {
-        "report_daily_strict": reports.report_daily_strict(tables),
-        "report_daily_end_grace": reports.report_daily_end_grace(tables),
+        "report_daily_strict": reports.daily_leader_layout(leader_spans.where(F.col("strict") == YES), "strict"),
+        "report_daily_end_grace": reports.daily_leader_layout(leader_spans.where(F.col("end_grace") == YES), "end_grace"),
         "report_daily_classified": reports.report_daily_classified(tables),
         "report_machine_classified": reports.report_machine_classified(tables),
         "report_equipment_status": reports.report_equipment_status(tables),
     }
     location = location or f"{shared_dir(spark)}/shiftwatch/releases/{namespace}"
-    return publish.publish_reports(made, namespace, name, "report_equipment_status", location)
+    try:
+        return publish.publish_reports(made, namespace, name, "report_equipment_status", location)
+    finally:
+        leader_spans.unpersist()
 
 
 def load_task_log(spark: SparkSession, tables_dir: str) -> DataFrame:

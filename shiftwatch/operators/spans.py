@@ -108,6 +108,26 @@ def eligible_extremes(tables: TaskTables, grain, parts: dict[str, Column] | None
     return eligible_tasks(tables.with_assignments(extremes.select(*given, stop, supervisor, *rest)), extra=tuple(parts))
 
 
+def eligible_last_stops(tables: TaskTables) -> DataFrame:
+    """Eligible rows with the leader's names that hold all that the leader reports need, one task row per worker and day.
+
+    The row has the day's earliest start, and site, machine and stop of its last task with the seconds
+    booked at that stop. All tasks of a login join the same roster rows, so the last task can be found
+    before the join: only a few columns of the log are shuffled, once.
+    """
+    tasks = _not_null(supervisor_code_filter(tables.assignments), DAY_GRAIN)
+    needed = tasks.select(*DAY_GRAIN, "siteid", "machineid", "starttime", "stoptime", "actualseconds").repartition(*DAY_GRAIN)
+    stops = needed.groupBy(*DAY_GRAIN, "siteid", "machineid", "stoptime").agg(F.min("starttime").alias("starttime"), F.sum("actualseconds").alias("actualseconds"))
+    days = stops.groupBy(*DAY_GRAIN).agg(
+        F.min("starttime").alias("starttime"), F.max(last_task_key(("siteid", "machineid"), carry=("actualseconds",))).alias("last")
+    )
+    rows = days.select(
+        F.lit(None).cast("bigint").alias("taskid"), *DAY_GRAIN, "starttime", F.lit("").alias("supervisor"), F.col("last.last_stop").alias("stoptime"),
+        *[F.col(f"last.{name}").alias(name) for name in ("siteid", "machineid", "actualseconds")],
+    )
+    return eligible_tasks(tables.with_assignments(rows), with_leader_name=True)
+
+
 def spans(eligible: DataFrame, grain=DAY_GRAIN) -> DataFrame:
     """First start and last task per grain key, over eligible rows with the key set.
 

@@ -22,8 +22,7 @@ from shiftwatch.functions.columns import (
     wall_clock,
 )
 from shiftwatch.functions.policy import BOTH_GRACE, END_GRACE, STRICT, YES, FlagRule, side_label
-from shiftwatch.operators.roster import eligible_tasks
-from shiftwatch.operators.spans import DAY_GRAIN, MACHINE_GRAIN, eligible_extremes, last_stop_group_spans, machine_day_span, worker_day_span
+from shiftwatch.operators.spans import DAY_GRAIN, MACHINE_GRAIN, eligible_extremes, eligible_last_stops, last_stop_group_spans, machine_day_span, worker_day_span
 from shiftwatch.sources.tables import TaskTables
 
 DAILY_LEADER_COLUMNS = (
@@ -89,7 +88,7 @@ EQUIPMENT_STATUS_COLUMNS = (
 
 def daily_leader_spans(tables: TaskTables) -> DataFrame:
     """Day spans of the leader reports with both the strict and end-grace flags."""
-    spans = last_stop_group_spans(eligible_tasks(tables, with_leader_name=True))
+    spans = last_stop_group_spans(eligible_last_stops(tables))
     return spans.withColumn("strict", STRICT.flag("first_start", "last_stop", "first_team")).withColumn(
         "end_grace", END_GRACE.flag("first_start", "last_stop", "first_team")
     )
@@ -117,7 +116,7 @@ def daily_leader_layout(spans: DataFrame, flag: str) -> DataFrame:
 
 
 def _daily_leader_report(tables: TaskTables, rule: FlagRule) -> DataFrame:
-    spans = last_stop_group_spans(eligible_tasks(tables, with_leader_name=True))
+    spans = last_stop_group_spans(eligible_last_stops(tables))
     flagged = spans.withColumn(rule.name, rule.flag("first_start", "last_stop", "first_team")).where(
         F.col(rule.name) == YES
     )

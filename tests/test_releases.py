@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftwatch import jobs
-from shiftwatch.plans import reports
+from shiftwatch.operators import spans
+from shiftwatch.plans import publish, reports
 from shiftwatch.sources.schemas import ASSIGNMENTS_SCHEMA
-from shiftwatch.sources.tables import SchemaMismatch
+from shiftwatch.sources.tables import SchemaMismatch, load_tables
 from tests.helpers import bag, d, frame, ts
 from tests.test_stores import add_file, task, write_roster
 
@@ -45,6 +46,17 @@ def test_all_reports_switch_together_or_not_at_all(spark, tmp_path, monkeypatch)
         assert sum(after["report_machine_classified"].values()) == 2 and sum(after["report_daily_strict"].values()) == 1
 
 
+def test_leader_reports_join_the_roster_with_one_row_per_worker_day(spark, tmp_path):
+    folder = str(tmp_path)
+    write_roster(spark, folder)
+    add_file(spark, folder, [task(number, "05:00", f"15:{number:02}", 4) for number in range(1, 40)])
+    assert spans.eligible_last_stops(load_tables(spark, folder)).count() == 1
+    # The seconds of the last stop only, repeats adding again.
+    add_file(spark, folder, [task(number, "04:00", "15:59", 4) for number in (50, 51)])
+    rows, booked = jobs.report_daily_strict(spark, folder).collect(), spark.read.parquet(f"{folder}/assignments.parquet").where("taskid >= 50").agg(F.sum("actualseconds")).first()[0]
+    assert [(row.inicio_primeira_tarefa, row.fim_ultima_tarefa, row.tempo_total_segundos) for row in rows] == [("04:00", "15:59", booked)]
+
+
 @pytest.mark.parametrize("change, fails", [("same", False), ("missing", True), ("extra", True), ("mistyped", True), ("only_nulls", False)])
 def test_one_differing_file_fails_the_load(spark, tmp_path, change, fails):
     folder = str(tmp_path)
@@ -114,3 +126,11 @@ def test_late_corrections_read_the_log_once_and_never_sort_it(spark, tmp_path):
     scans = [match.start() for match in re.finditer(r"FileScan parquet \[[^\]]*loadtime", plan)]
     assert len(scans) == 1
     assert "HashAggregate" in plan[plan.rindex("Join", 0, scans[0]) : scans[0]] and "Sort" not in plan[plan.rindex("Join", 0, scans[0]) : scans[0]]
+
+
+def test_repeated_records_are_compared_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "RECORDS_PER_TASK", 10)
+    log = frame(spark, "assignments", [tuple(task(number % 60, "05:00", "15:00", 4, site=None if number % 2 else "7323")) for number in range(120)])
+    stored = publish.dedup_task_log(log, str(tmp_path / "log"))
+    assert bag(stored.collect()) == bag(log.distinct().collect()) and stored.count() == 60
+    assert len(list((tmp_path / "log").glob("part-*"))) > 5
