@@ -19,6 +19,9 @@ from shiftwatch.sources.schemas import ASSIGNMENTS_SCHEMA, ROSTER_SCHEMAS
 from shiftwatch.sources.storage import write_table
 from shiftwatch.sources.tables import SchemaMismatch, check_schema, table_path
 
+# Task records that one task compares to find repeated ones.
+RECORDS_PER_TASK = 250_000
+
 # Name under which the overtime reports are published for readers.
 OVERTIME_NAMESPACE, OVERTIME_VIEW = "reports", "overtime_status"
 
@@ -112,5 +115,10 @@ def load_roster(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
 
 
 def dedup_task_log(tasks: DataFrame, target: str) -> DataFrame:
-    """Store the task log without exact repeated records (all ten columns compared)."""
-    return write_table(tasks.distinct(), target)
+    """Store the task log without exact repeated records (all ten columns compared).
+
+    Repeats are few, so records are dealt out before they are compared: each task then holds about
+    RECORDS_PER_TASK of them, however large the log and its files are.
+    """
+    parts = tasks.count() // RECORDS_PER_TASK + 1
+    return write_table(tasks.repartition(parts, *tasks.columns).distinct(), target)
