@@ -2,8 +2,7 @@
 
 Each report is one scan of the task log, one broadcast (or size-checked
 shuffled) join to the eligible roster and one aggregation shuffle per grain
-(two for the daily leader reports, whose second aggregation runs over
-already-collapsed stop groups). Column names and labels are the reports'
+(the daily leader reports find each day's last stop before the join). Column names and labels are the reports'
 own, byte for byte.
 """
 
