refresh_equipment_status: new records are read once instead of twice

Symptom: Each refresh scanned the task log once to learn the newest load time, and again to aggregate the new records.
Evidence: With 3.4 million records, a new store filled in two refreshes read 23,098,653 rows, of which 17.1 million were five full scans of the log.
Fix: The newest load time is observed during the scan that aggregates the records. A scan of its own is left only for a refresh that finds no span.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1815 -> 1430 s, shuffle 5.71 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 12.86 -> 11.66 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 6573 -> 4159 s, shuffle 33.19 -> 32.54 GB, spill 0.65 -> 0.66 GB, read 85.31 -> 77.13 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 1598 -> 1339 s, shuffle 5.27 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 10.94 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -232,17 +232,20 @@ def refresh_equipment_status(tables: TaskTables, store: str, up_to=None) -> Data
     spark = tables.assignments.sparkSession
     state_path, report_path, progress_path = f"{store}/state", f"{store}/report", f"{store}/progress"
     marker = latest_value(spark, progress_path, "last_loadtime")
-    new = tables.assignments
+    new = tables.assignments.where(F.col("loadtime").isNotNull())
     if marker is not None:
         new = new.where(F.col("loadtime") > wall_clock(marker))
     if up_to is not None:
         new = new.where(F.col("loadtime") <= wall_clock(up_to))
-    newest = new.agg(F.max("loadtime").cast("string")).first()[0]
+    # The newest load time is noted while the records are aggregated, so that they are read only once.
+    seen, latest = Observation(), F.max("loadtime").cast("string").alias("latest")
+    # Checkpoints cut the lineage to the stored state before that state is rewritten.
+    fresh = partial_spans(eligible_tasks(tables.with_assignments(new.observe(seen, latest))), MACHINE_GRAIN).checkpoint()
+    days = partition_values(fresh, "reportdate")
+    # Without any span, Spark may have left the records unread.
+    newest = seen.get["latest"] if days else new.agg(latest).first()[0]
     if newest is not None:
-        new = new.where(F.col("loadtime") <= wall_clock(newest))
-        # Checkpoints cut the lineage to the stored state before that state is rewritten.
-        fresh = partial_spans(eligible_tasks(tables.with_assignments(new)), MACHINE_GRAIN).checkpoint()
-        touched = in_partitions("reportdate", partition_values(fresh, "reportdate"))
+        touched = in_partitions("reportdate", days)
         stored = read_stored(spark, state_path, fresh.schema).where(touched).join(fresh.select(*MACHINE_GRAIN), list(MACHINE_GRAIN), "left_semi")
         merged = merge_partial_spans(stored.select(*fresh.columns).unionByName(fresh), MACHINE_GRAIN).checkpoint()
         upsert_partitions(merged, state_path, list(MACHINE_GRAIN), "reportdate")

@@ -4,9 +4,11 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftwatch import jobs
 from shiftwatch.plans import hierarchy, quality
+from shiftwatch.streaming import reports as streaming
 from tests.helpers import bag, d, frame, task_tables, ts
 
 USERS = [("W1", "L1", "a", "G", "T"), ("L1", "M1", "a", "G", "T"), ("M1", None, "a", "G", "T")]
@@ -57,6 +59,29 @@ def test_stores_follow_a_folder_of_files(spark, tmp_path, name):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_refresh_reads_new_records_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(number):
+        reads.add(1)
+        return True
+
+    tables = task_tables(spark, FILES[1] + FILES[2], USERS, ADDRESSES, [("G", "Area")], [("T", "TA")])
+    counted = tables.with_assignments(tables.assignments.where(F.udf(read, "boolean")("taskid")))
+    assert streaming.refresh_equipment_status(counted, str(tmp_path)).count() == 2
+    assert reads.value == 4
+
+
+@pytest.mark.parametrize("users", [USERS, []])
+def test_refresh_notes_the_newest_load_time_of_all_records(spark, tmp_path, users):
+    """Records of nobody on the roster count too, even if the roster is empty; those without a load time are left out."""
+    late, undated = task(8, "07:00", "08:00", 9, user="nobody"), (*task(9, "04:00", "19:00", 9, machine="EMPRET")[:-1], None)
+    tables = task_tables(spark, [*FILES[1], late, undated], users, ADDRESSES, [("G", "Area")], [("T", "TA")])
+    for _ in range(2):
+        assert streaming.refresh_equipment_status(tables, str(tmp_path)).count() == (2 if users else 0)
+        assert [row[0] for row in spark.read.parquet(f"{tmp_path}/progress").collect()] == [dt.datetime(2025, 3, 9, 12)]
+
+
 def test_report_as_of_ignores_the_session_zone(spark, tmp_path):
     folder = str(tmp_path)
     write_roster(spark, folder)
