@@ -1,15 +1,14 @@
 """Writing typed tables and keeping small partitioned stores up to date.
 
 A store is a Parquet folder partitioned by a date column. Upserts rewrite
-only the partitions a change touches (dynamic partition overwrite), after
-staging the merged rows in a separate folder, since Spark cannot overwrite
-a path it is reading in the same job. Re-running an upsert with the same
-input gives the same store, so a retried batch is harmless.
+only the partitions a change touches (dynamic partition overwrite). Spark puts
+the new partitions in place only when all of them are written, so the job can
+read the rows that it replaces. Re-running an upsert with the same input gives
+the same store, so a retried batch is harmless.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 from operator import and_
 
@@ -34,7 +33,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself (staging data)."""
+    """Delete a folder this process created itself (an emptied partition)."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
 
@@ -67,6 +66,12 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def _without_rows(rows: DataFrame, column: str, values: list) -> list:
+    """Those of the partitions ``values`` that have none of the rows."""
+    filled = partition_values(rows, column)
+    return [value for value in values if value not in filled]
+
+
 def upsert_partitions(changes: DataFrame, table_path: str, keys: list[str], partition_col: str, keep=None) -> None:
     """Replace the rows of ``table_path`` whose ``keys`` appear in ``changes``; a NULL key equals NULL.
 
@@ -76,26 +81,28 @@ def upsert_partitions(changes: DataFrame, table_path: str, keys: list[str], part
     """
     spark = changes.sparkSession
     changes = changes.persist()
-    staging = f"{table_path}/_staging/{uuid.uuid4().hex}"
     try:
         touched = partition_values(changes, partition_col)
         if not touched:
             return
         current = read_stored(spark, table_path, changes.schema).where(in_partitions(partition_col, touched))
-        replaced = changes.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
+        replaced = changes.select(*[F.col(key).alias(f"_{key}") for key in keys])
         same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
-        merged = current.join(replaced, same, "left_anti").select(*changes.columns).unionByName(changes if keep is None else changes.where(keep))
-        merged.write.parquet(staging)
-        staged = spark.read.schema(changes.schema).parquet(staging)
-        left = partition_values(staged, partition_col)
-        # Rows of one date meet in as few files as their size allows.
-        staged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path)
-        for value in touched:
-            if value not in left:
-                folder = f"{table_path}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-                if path_exists(spark, folder):
-                    remove_own_folder(spark, folder)
-        remove_own_folder(spark, staging)
+        others = current.join(replaced, same, "left_anti").select(*changes.columns)
+        kept = changes if keep is None else changes.where(keep)
+        # Overwriting leaves a partition as it was when no row goes there, so one that loses all its rows is removed.
+        emptied = [] if keep is None else _without_rows(kept, partition_col, touched)
+        if emptied:
+            emptied = _without_rows(others.where(in_partitions(partition_col, emptied)), partition_col, emptied)
+        merged = others.unionByName(kept)
+        # Rows of one date meet in as few files as their size allows. Spark ignores the hint where it does not adapt plans, as in streams that keep state.
+        adaptive = spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        merged = merged.hint("rebalance", partition_col) if adaptive else merged.repartitionByRange(partition_col, *keys)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path)
+        for value in emptied:
+            folder = f"{table_path}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+            if path_exists(spark, folder):
+                remove_own_folder(spark, folder)
     finally:
         changes.unpersist()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftwatch import jobs
 from shiftwatch.plans import hierarchy, quality
+from shiftwatch.sources.storage import upsert_partitions
 from shiftwatch.streaming import reports as streaming
 from tests.helpers import bag, d, frame, task_tables, ts
 
@@ -59,6 +60,23 @@ def test_stores_follow_a_folder_of_files(spark, tmp_path, name):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_upsert_writes_rows_only_to_their_partitions(spark, tmp_path):
+    """A date without rows left loses its folder; other dates, the missing one too, keep the rows that did not change."""
+    store, schema = tmp_path / "store", "day date, k string, v int"
+
+    def upsert(*rows):
+        upsert_partitions(spark.createDataFrame(rows, schema), str(store), ["k", "day"], "day", keep=F.col("v") > 0)
+        return bag(spark.read.schema(schema).parquet(str(store)).select("day", "k", "v").collect())
+
+    one, two, three = d("2025-03-01"), d("2025-03-02"), d("2025-03-03")
+    first = [(one, "a", 1), (two, "a", 1), (two, None, 1), (three, "a", 1), (None, "a", 1), (None, "b", 1)]
+    assert upsert(*first) == Counter(first)
+    changes = [(one, "a", 0), (two, None, 0), (three, "a", 2), (three, "b", 3), (None, "b", 0)]
+    assert upsert(*changes) == Counter([(two, "a", 1), (three, "a", 2), (three, "b", 3), (None, "a", 1)])
+    assert {path.name for path in store.iterdir() if path.is_dir()} == {"day=2025-03-02", "day=2025-03-03", "day=__HIVE_DEFAULT_PARTITION__"}
+    assert upsert((None, "a", 0)) == Counter([(two, "a", 1), (three, "a", 2), (three, "b", 3)])
+
+
 def test_refresh_reads_new_records_once(spark, tmp_path):
     reads = spark.sparkContext.accumulator(0)
 
