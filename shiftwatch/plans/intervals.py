idle_gaps_by_day: slices of a worker-day are summed up one at a time

Symptom: After sorting the starts and ends of tasks by slice, the sweep grouped them in hash tables that held every slice of a task's share at once, and spilled when memory was short.
Evidence: With 3.4 million records, one task of that stage held up to 201 MB. In a local run with a 1.1 GB heap and 64 MB partitions, the stage spilled 264 MB and the whole query 631 MB.
Fix: The totals of a slice are computed in the window that already has its rows in order, and its last row carries them on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1420 -> 1338 s, shuffle 5.14 -> 5.08 GB, spill 1.14 -> 1.14 GB, read 0.58 -> 0.58 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 1074 -> 872 MB; at 6 GB of input CPU 4451 -> 3578 s, shuffle 5.38 -> 5.38 GB, spill 27.71 -> 6.70 GB, read 3.46 -> 3.46 GB, longest task 219 -> 189 s, peak JVM execution memory of a task 8331 -> 9200 MB; with hot keys, at 1 GB of input CPU 1689 -> 1283 s, shuffle 4.78 -> 4.72 GB, spill 1.10 -> 1.10 GB, read 0.57 -> 0.57 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -144,22 +144,26 @@ def uncovered_time(events: DataFrame) -> DataFrame:
     count is lowest can be uncovered, and they are, if what is carried into
     the slice brings that count to zero.
     """
-    counted = events.select(
+    changes = events.select(*SLICE_KEY, "t", (F.col("starts") - F.col("ends")).alias("change"))
+    counted = changes.select(
         *SLICE_KEY,
         "t",
-        (F.col("starts") - F.col("ends")).alias("change"),
-        _so_far(F.col("starts") - F.col("ends")).alias("running"),
+        _so_far(F.col("change")).alias("running"),
         (F.lead("t").over(Window.partitionBy(*SLICE_KEY).orderBy("t")) - F.col("t")).alias("until_next"),
     ).withColumn("lowest", F.min("running").over(Window.partitionBy(*SLICE_KEY)))
     at_lowest = F.when(F.col("running") == F.col("lowest"), F.col("until_next"))
-    slices = counted.groupBy(*SLICE_KEY).agg(
-        F.min("t").alias("first_t"),
-        F.max("t").alias("last_t"),
-        F.sum("change").alias("change"),
-        F.min("lowest").alias("lowest"),
-        F.sum(at_lowest).alias("lowest_us"),
-        F.max(at_lowest).alias("lowest_longest"),
-    )
+    whole = Window.partitionBy(*SLICE_KEY)
+    # Rows come sorted by slice, so its last row can hold the totals; grouping would keep all slices in memory at once.
+    slices = counted.select(
+        *SLICE_KEY,
+        "until_next",
+        F.min("t").over(whole).alias("first_t"),
+        F.col("t").alias("last_t"),
+        F.col("running").alias("change"),
+        "lowest",
+        F.sum(at_lowest).over(whole).alias("lowest_us"),
+        F.max(at_lowest).over(whole).alias("lowest_longest"),
+    ).where(F.col("until_next").isNull())
     carried = slices.withColumn("carried", _carried("change")).withColumn(
         "to_next_slice", F.lead("first_t").over(Window.partitionBy(*DAY_GRAIN).orderBy("slice")) - F.col("last_t")
     )

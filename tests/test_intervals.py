@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from shiftwatch.operators.spans import DAY_GRAIN
 from shiftwatch.plans import intervals
@@ -78,3 +79,11 @@ def test_a_shared_login_is_swept_in_many_slices(spark):
     events = intervals.instants(task_frame(spark, crowded), "starttime", "stoptime")
     sizes = [row["count"] for row in events.groupBy(*DAY_GRAIN, "slice").count().collect()]
     assert len(sizes) == 62 and max(sizes) == 60
+
+
+def test_slices_are_not_grouped_in_memory(spark):
+    """The sweep gets its rows sorted by slice, so only the worker-days at its end need hash tables."""
+    events = spark.createDataFrame([], "userid string, reportdate date, slice bigint, t bigint, starts bigint, ends bigint")
+    plan = intervals.uncovered_time(events)._jdf.queryExecution().executedPlan().toString()
+    grouped = re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan)
+    assert grouped and not any("slice" in keys for keys in grouped)
